@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shearline.operators import marts, report, staging
+from shearline.operators import demand, history, legacy, marts, quality, report, segments, staging, visits
 from shearline.sources import tables
 
 AS_OF_CONF = "shearline.as_of"
@@ -169,3 +169,183 @@ def report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.recent_insights(tables.insight_log(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- segments
+
+def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_metrics(spark, tables_dir)
+
+
+def age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.age_bands(_metrics(spark, tables_dir))
+
+
+def age_band_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.age_band_revenue(_metrics(spark, tables_dir))
+
+
+def birthday_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.birthday_customers(customers(spark, tables_dir), report_day(spark))
+
+
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.customer_profile(customers(spark, tables_dir), report_day(spark))
+
+
+def lapsed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.lapsed_customers(_metrics(spark, tables_dir))
+
+
+def top_customers_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.top_customers_by_neighborhood(_metrics(spark, tables_dir))
+
+
+def neighborhood_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.neighborhood_revenue(_metrics(spark, tables_dir))
+
+
+def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = customers(spark, tables_dir)
+    s = sales(spark, tables_dir, numbered=False)
+    unique = staging.dedupe_customers(c).drop("signup_rows")
+    deduped = marts.customer_metrics(unique, s, report_day(spark))
+    return segments.customer_360(deduped, visits.customer_visit_gaps(s), c)
+
+
+# ---------------------------------------------------------------- demand
+
+def _unnumbered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales(spark, tables_dir, numbered=False)
+
+
+def slot_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.slot_demand(_unnumbered(spark, tables_dir))
+
+
+def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.hourly_demand(_unnumbered(spark, tables_dir))
+
+
+def service_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.service_mix(_unnumbered(spark, tables_dir))
+
+
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.daily_revenue(_unnumbered(spark, tables_dir))
+
+
+def weekly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.weekly_revenue(_unnumbered(spark, tables_dir))
+
+
+def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.monthly_revenue(_unnumbered(spark, tables_dir))
+
+
+def year_over_year_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.year_over_year_monthly(_unnumbered(spark, tables_dir))
+
+
+def service_by_daypart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.service_by_daypart(_unnumbered(spark, tables_dir))
+
+
+def neighborhood_peak_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.neighborhood_peak_slots(_detail_unnumbered(spark, tables_dir))
+
+
+def referred_vs_organic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.referred_vs_organic(_detail_unnumbered(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+def unpriced_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keys = staging.parse_sales(tables.visits(spark, tables_dir)).select("service")
+    return quality.unpriced_services(keys, prices(spark, tables_dir))
+
+
+def price_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.price_conflicts(prices(spark, tables_dir))
+
+
+def invalid_birth_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_birth_dates(tables.signups(spark, tables_dir))
+
+
+def self_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.self_referrals(customers(spark, tables_dir))
+
+
+def orphan_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_referrals(customers(spark, tables_dir))
+
+
+def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_customers(customers(spark, tables_dir))
+
+
+def unknown_phone_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_phone_sales(_unnumbered(spark, tables_dir), customers(spark, tables_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = customers(spark, tables_dir)
+    s = _unnumbered(spark, tables_dir)
+    return quality.revenue_reconciliation(s, c, marts.customer_metrics(c, s, report_day(spark)))
+
+
+def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.data_quality_summary(
+        tables.signups(spark, tables_dir),
+        tables.visits(spark, tables_dir),
+        tables.price_list(spark, tables_dir),
+        tables.monthly_goals(spark, tables_dir),
+    )
+
+
+# ---------------------------------------------------------------- visit rhythm
+
+def customer_visit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.customer_visit_gaps(_unnumbered(spark, tables_dir))
+
+
+def next_visit_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.next_visit_due(customer_visit_gaps(spark, tables_dir), report_day(spark))
+
+
+def first_visit_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.first_visit_cohorts(_unnumbered(spark, tables_dir))
+
+
+def new_vs_returning_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.new_vs_returning_monthly(_unnumbered(spark, tables_dir))
+
+
+def month_to_date_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.month_to_date_pace(_unnumbered(spark, tables_dir), goals(spark, tables_dir), report_day(spark))
+
+
+def goal_progress_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.goal_progress_history(_unnumbered(spark, tables_dir), goals(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- history and older layout
+
+def insight_history_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.insight_history_metrics(tables.insight_log(spark, tables_dir))
+
+
+def history_latest_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.history_latest_per_day(tables.insight_log(spark, tables_dir))
+
+
+def legacy_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legacy.legacy_customer_metrics(
+        legacy_layout_customers(spark, tables_dir), legacy_layout_sales(spark, tables_dir), report_day(spark)
+    )
+
+
+def legacy_to_current_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legacy.legacy_to_current_sales(legacy_layout_sales(spark, tables_dir), legacy_layout_customers(spark, tables_dir))

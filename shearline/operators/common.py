@@ -67,3 +67,13 @@ def ranked_top_per_group(df: DataFrame, keys: Sequence[str], k: int, order: Sequ
     """The first ``k`` rows of each group in ``order``, with ``rank`` = 1..k per group."""
     window = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(window).cast("int")).filter(F.col(rank) <= k)
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (such as a grand total) to every row of ``df``.
+
+    The one-row side is broadcast and matched on a constant key, so ``df`` is never
+    shuffled and no pairs beyond one per row are formed.
+    """
+    key = "_scalar_key"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
