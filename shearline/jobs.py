@@ -12,7 +12,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shearline.operators import demand, history, legacy, marts, quality, report, segments, staging, visits
+from shearline.operators import (
+    approx,
+    demand,
+    history,
+    legacy,
+    marts,
+    quality,
+    referrals,
+    report,
+    segments,
+    staging,
+    visits,
+)
 from shearline.sources import tables
 
 AS_OF_CONF = "shearline.as_of"
@@ -349,3 +361,31 @@ def legacy_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def legacy_to_current_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy.legacy_to_current_sales(legacy_layout_sales(spark, tables_dir), legacy_layout_customers(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- referral graph
+
+def referral_descendants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return referrals.referral_descendants(customers(spark, tables_dir), _unnumbered(spark, tables_dir))
+
+
+def referral_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return referrals.referral_generation(customers(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_top_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_phones(_unnumbered(spark, tables_dir))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(_unnumbered(spark, tables_dir))
+
+
+def approx_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_gap_quantiles(_unnumbered(spark, tables_dir))
+
+
+def approx_ltv_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_ltv_deciles(_metrics(spark, tables_dir))
