@@ -25,7 +25,7 @@ from shearline.operators import (
     staging,
     visits,
 )
-from shearline.sources import tables
+from shearline.sources import csv_records, tables
 
 AS_OF_CONF = "shearline.as_of"
 DEFAULT_AS_OF = dt.date(2026, 1, 14)
@@ -389,3 +389,28 @@ def approx_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_ltv_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_ltv_deciles(_metrics(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- raw CSV exports
+
+def csv_parse_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_records.parse_exports(tables.sheet_lines(spark, tables_dir))
+
+
+def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_records.quarantined_records(tables.sheet_lines(spark, tables_dir))
+
+
+def html_export_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_records.html_exports(tables.sheet_lines(spark, tables_dir))
+
+
+def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_records.export_audit(tables.sheet_lines(spark, tables_dir))
+
+
+def mapped_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = tables.sheet_lines(spark, tables_dir).filter(F.col("tab") == "agenda")
+    return csv_records.map_columns(
+        csv_records.parse_exports(lines), csv_records.parse_headers(lines), csv_records.AGENDA_MAPPING
+    )
