@@ -41,11 +41,13 @@ def sale_time_or_null(c: Column) -> Column:
 
 def sale_time(c: Column) -> Column:
     """Strict sale time: NULL stays NULL, any other unreadable text fails the query."""
-    parsed = sale_time_or_null(c)
+    t = strip_spaces(c)
+    failure = F.raise_error(F.concat(F.lit("unreadable sale time: "), c)).cast("timestamp_ntz")
+    parsed = F.to_timestamp_ntz(t, F.lit("d/M/yyyy H:m:s"))
     return (
         F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(parsed.isNull(), F.raise_error(F.concat(F.lit("unreadable sale time: "), c)).cast("timestamp_ntz"))
-        .otherwise(parsed)
+        .when(t.rlike(_DAY_MONTH_YEAR_TIME), F.coalesce(parsed, failure))
+        .otherwise(failure)
     )
 
 

@@ -25,7 +25,11 @@ from shearline.operators import (
     staging,
     visits,
 )
+from shearline.plans import customers as dimension
+from shearline.plans import refresh
+from shearline.session import new_run_dir
 from shearline.sources import csv_records, tables
+from shearline.streaming import incremental, sales_stream
 
 AS_OF_CONF = "shearline.as_of"
 DEFAULT_AS_OF = dt.date(2026, 1, 14)
@@ -114,8 +118,7 @@ def sales_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _detail_unnumbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales detail without sale ids, for aggregates that never read the id."""
-    unnumbered = sales(spark, tables_dir, numbered=False).withColumn("sale_id", F.lit(None).cast("long"))
-    return marts.sales_detail(unnumbered, customers(spark, tables_dir))
+    return marts.sales_detail(sales(spark, tables_dir, numbered=False), customers(spark, tables_dir))
 
 
 def referral_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +171,7 @@ def report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = sales(spark, tables_dir, numbered=False)
     metrics = marts.customer_metrics(c, s, as_of)
     kpis = report.period_kpis_with_totals(s, as_of)
-    detail = marts.sales_detail(s.withColumn("sale_id", F.lit(None).cast("long")), c)
+    detail = marts.sales_detail(s, c)
     return report.report_snapshot(
         kpis,
         report.top_neighborhood(metrics),
@@ -414,3 +417,61 @@ def mapped_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_records.map_columns(
         csv_records.parse_exports(lines), csv_records.parse_headers(lines), csv_records.AGENDA_MAPPING
     )
+
+
+# ---------------------------------------------------------------- stored tables and daily jobs
+
+DEFAULT_INSIGHT_CONF = "shearline.insight"
+# Text logged when no tip was written for the day (the report's own fallback wording).
+FALLBACK_INSIGHT = "Sem análise disponível hoje."
+
+
+def insight_text(spark: SparkSession) -> str:
+    """The tip to log with a report run: ``shearline.insight`` or the fallback text."""
+    return spark.conf.get(DEFAULT_INSIGHT_CONF, None) or FALLBACK_INSIGHT
+
+
+def customer_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table_dir = new_run_dir(spark, "customer_dimension")
+    return dimension.upsert_customers(spark, table_dir, customers(spark, tables_dir))
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.daily_refresh(
+        spark,
+        tables.signups(spark, tables_dir),
+        tables.visits(spark, tables_dir),
+        tables.price_list(spark, tables_dir),
+        tables.monthly_goals(spark, tables_dir),
+        new_run_dir(spark, "warehouse"),
+        report_day(spark),
+    )
+
+
+def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_stream.stream_daily_revenue(
+        spark, tables.table_path(tables_dir, "visits"), prices(spark, tables_dir), new_run_dir(spark, "stream")
+    )
+
+
+def stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_stream.stream_customer_totals(
+        spark, tables.table_path(tables_dir, "visits"), prices(spark, tables_dir), new_run_dir(spark, "stream")
+    )
+
+
+def stream_slot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_stream.stream_slot_counts(
+        spark, tables.table_path(tables_dir, "visits"), prices(spark, tables_dir), new_run_dir(spark, "stream")
+    )
+
+
+def incremental_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.incremental_customer_metrics(
+        spark,
+        tables.table_path(tables_dir, "visits"),
+        customers(spark, tables_dir),
+        prices(spark, tables_dir),
+        new_run_dir(spark, "incremental"),
+        report_day(spark),
+    ).select(*marts.METRIC_COLUMNS)

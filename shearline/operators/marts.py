@@ -50,10 +50,17 @@ def customer_metrics(customers: DataFrame, sales: DataFrame, as_of: dt.date, kee
     multiply their group's visits and value by k, and sign-ups sharing only the phone
     each receive the phone's full totals.
     """
+    return customer_metrics_from_totals(customers, sales_per_phone(sales), as_of, keep_birth_date)
+
+
+def customer_metrics_from_totals(
+    customers: DataFrame, per_phone: DataFrame, as_of: dt.date, keep_birth_date: bool = False
+) -> DataFrame:
+    """The customer mart from per-phone totals (``sales``, ``revenue``, ``last_visit``)."""
     groups = customers.groupBy("customer_id", "name", "neighborhood", "birth_date").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    joined = groups.join(sales_per_phone(sales), "customer_id", "left")
+    joined = groups.join(per_phone.select("customer_id", "sales", "revenue", "last_visit"), "customer_id", "left")
     copies = F.col("_copies")
     result = joined.select(
         "customer_id",
@@ -98,6 +105,8 @@ def sales_detail(sales: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("neighborhood").alias("customer_neighborhood"),
         "referred_flag",
     ).filter(F.col("customer_id").isNotNull())
+    if "sale_id" not in sales.columns:
+        sales = sales.withColumn("sale_id", F.lit(None).cast("long"))
     joined = sales.join(buyers, "customer_id", "left")
     return joined.select(
         "sale_id",
