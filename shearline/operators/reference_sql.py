@@ -1,0 +1,35 @@
+"""Plain-SQL statements of what the queries compute, used to test them.
+
+Each ``<query>.sql`` file beside the operators states one query over the raw sheet
+tables (``signups``, ``visits``, ``price_list``, ``monthly_goals``, ``insight_log``...)
+in portable SQL; ``staging.sql`` holds the staged sheets and marts they share.  The
+statements favour clarity over speed: they are a second, independent statement of the
+result, run by an embedded SQL engine in the tests.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+_PRELUDE = "staging"
+
+
+def available() -> list[str]:
+    """Names of the queries that have a reference statement."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _PRELUDE)
+
+
+def _text(name: str) -> str:
+    lines = (_HERE / f"{name}.sql").read_text(encoding="utf-8").splitlines()
+    return "\n".join(line for line in lines if not line.lstrip().startswith("--"))
+
+
+def reference_query(name: str, as_of: dt.date) -> str:
+    """The full statement for ``name`` with the report day filled in."""
+    body = _text(name).strip()
+    prelude = _text(_PRELUDE).strip()
+    joiner = "\n" if body.startswith(",") else "\n"
+    sql = f"WITH RECURSIVE {prelude}{joiner}{body}"
+    return sql.replace("{as_of}", as_of.isoformat())
