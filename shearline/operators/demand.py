@@ -13,30 +13,32 @@ from shearline.functions import daypart, slot_label, week_start, weekday_name
 from shearline.operators.common import attach_scalars
 
 
-def _timed(sales: DataFrame) -> DataFrame:
-    return sales.filter(F.col("sold_at").isNotNull())
-
-
 def _revenue_sum() -> F.Column:
     return F.sum("revenue").cast("decimal(38,2)")
 
 
 def slot_demand(sales: DataFrame) -> DataFrame:
-    """Sales and revenue per weekday and daypart (timed sales only)."""
+    """Sales and revenue per weekday and daypart (timed sales only).
+
+    Untimed sales form the NULL-weekday group, dropped after aggregating; filtering
+    first would make Spark evaluate the sale-time parse twice (in the filter and in the
+    projection).
+    """
     return (
-        _timed(sales)
-        .groupBy(weekday_name(F.col("sold_at")).alias("weekday"), daypart(F.col("sold_at")).alias("daypart"))
+        sales.groupBy(weekday_name(F.col("sold_at")).alias("weekday"), daypart(F.col("sold_at")).alias("daypart"))
         .agg(F.count(F.lit(1)).alias("sales"), _revenue_sum().alias("revenue"))
+        .filter(F.col("weekday").isNotNull())
     )
 
 
 def hourly_demand(sales: DataFrame) -> DataFrame:
     """Sales per weekday and hour, and their average per week that has any sale."""
-    timed = _timed(sales)
-    counts = timed.groupBy(
-        weekday_name(F.col("sold_at")).alias("weekday"), F.hour("sold_at").cast("int").alias("hour")
-    ).agg(F.count(F.lit(1)).alias("sales"))
-    weeks = timed.agg(F.countDistinct(week_start(F.col("sold_at"))).alias("_weeks"))
+    counts = (
+        sales.groupBy(weekday_name(F.col("sold_at")).alias("weekday"), F.hour("sold_at").cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("sales"))
+        .filter(F.col("weekday").isNotNull())
+    )
+    weeks = sales.agg(F.countDistinct(week_start(F.col("sold_at"))).alias("_weeks"))
     return attach_scalars(counts, weeks).select(
         "weekday", "hour", "sales", (F.col("sales") / F.col("_weeks")).alias("avg_per_week")
     )
@@ -58,44 +60,44 @@ def service_mix(sales: DataFrame) -> DataFrame:
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, sales and distinct buyers per calendar day."""
     return (
-        _timed(sales)
-        .groupBy(F.to_date("sold_at").alias("day"))
+        sales.groupBy(F.to_date("sold_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("sales"),
             _revenue_sum().alias("revenue"),
             F.countDistinct("customer_id").alias("buyers"),
         )
+        .filter(F.col("day").isNotNull())
     )
 
 
 def weekly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue and sales per Monday-start week."""
     return (
-        _timed(sales)
-        .groupBy(week_start(F.col("sold_at")).alias("week_start"))
+        sales.groupBy(week_start(F.col("sold_at")).alias("week_start"))
         .agg(F.count(F.lit(1)).alias("sales"), _revenue_sum().alias("revenue"))
+        .filter(F.col("week_start").isNotNull())
     )
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, sales and average ticket per calendar month."""
     return (
-        _timed(sales)
-        .groupBy(F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
+        sales.groupBy(F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("sales"),
             _revenue_sum().alias("revenue"),
             (F.sum("revenue").cast("double") / F.count(F.lit(1))).alias("avg_ticket"),
         )
+        .filter(F.col("year").isNotNull())
     )
 
 
 def year_over_year_monthly(sales: DataFrame) -> DataFrame:
     """Each month's revenue against the same month one year earlier."""
     monthly = (
-        _timed(sales)
-        .groupBy(F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
+        sales.groupBy(F.year("sold_at").alias("year"), F.month("sold_at").alias("month"))
         .agg(_revenue_sum().alias("revenue"))
+        .filter(F.col("year").isNotNull())
     )
     prior = monthly.select(
         (F.col("year") + 1).alias("year"), "month", F.col("revenue").alias("prior_revenue")

@@ -6,6 +6,8 @@ and malformed rows stay visible to the marts and to the data-quality reports.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,12 +64,23 @@ def clean_goals(raw: DataFrame) -> DataFrame:
 
 
 def parse_sales(raw: DataFrame) -> DataFrame:
-    """Sale rows with phone key, strict sale time and service key; unreadable times fail."""
-    return raw.select(
+    """Sale rows with phone key, strict sale time and service key; unreadable times fail.
+
+    The parsed rows are observed (row count and untimed rows, readable as the named
+    metrics of the query).  The observation also keeps later filters on the sale time
+    above the parse, so the parse runs once per row instead of again inside each pushed
+    filter.
+    """
+    parsed = raw.select(
         digits_only(F.col("telefone")).alias("customer_id"),
         sale_time(F.col("data_hora")).alias("sold_at"),
         lower_clean(F.col("servico")).alias("service"),
     )
+    return parsed.observe(
+        f"staged_sales_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("sold_at").isNull(), F.lit(1))).alias("untimed_rows"),
+    )
 
 
 def _numbered(priced: DataFrame, numbered: bool) -> DataFrame:
