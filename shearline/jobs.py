@@ -18,6 +18,7 @@ from shearline.operators import (
     history,
     legacy,
     marts,
+    models,
     quality,
     referrals,
     report,
@@ -475,3 +476,13 @@ def incremental_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFr
         new_run_dir(spark, "incremental"),
         report_day(spark),
     ).select(*marts.METRIC_COLUMNS)
+
+
+# ---------------------------------------------------------------- predictive jobs
+
+def lapse_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.lapse_risk_model(_unnumbered(spark, tables_dir), report_day(spark))
+
+
+def visit_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.visit_demand_forecast(_unnumbered(spark, tables_dir), report_day(spark))
