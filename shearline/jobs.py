@@ -486,3 +486,13 @@ def lapse_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visit_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.visit_demand_forecast(_unnumbered(spark, tables_dir), report_day(spark))
+
+
+# ---------------------------------------------------------------- further shop reports
+
+def service_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.price_periods(prices(spark, tables_dir)).select("service", "valid_from", "valid_to", "price")
+
+
+def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.customer_rfm_segments(_unnumbered(spark, tables_dir), report_day(spark))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shearline.functions import age_band
-from shearline.operators.common import merge_one_row, ranked_top_per_group
+from shearline.operators.common import attach_scalars, merge_one_row, ranked_top_per_group
 from shearline.operators.report import INACTIVE_DAYS, activity_status
 
 
@@ -119,3 +119,65 @@ def customer_360(
         "median_gap_days",
         F.coalesce(F.col("referred"), F.lit(0)).cast("long").alias("referred"),
     )
+
+
+# Labels of the combined recency-frequency segments, checked in this order.
+RFM_SEGMENTS = (
+    ("champions", "r >= 4 AND f >= 4"),
+    ("loyal", "f >= 4"),
+    ("new", "r >= 4 AND f <= 1"),
+    ("at_risk", "r <= 2 AND f >= 3"),
+    ("lost", "r <= 1"),
+    ("needs_attention", "true"),
+)
+
+
+def customer_rfm_segments(sales: DataFrame, as_of: dt.date, accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and value quintile scores (1 to 5, 5 best) per customer.
+
+    Quintile boundaries come from one approximate-percentile aggregate over the
+    customer table, broadcast as a single row, so scoring needs no global sort.
+    Customers are identified phones with at least one timed sale.
+    """
+    timed = sales.filter(
+        F.col("sold_at").isNotNull() & F.col("customer_id").isNotNull() & (F.col("customer_id") != "")
+    )
+    per_customer = timed.groupBy("customer_id").agg(
+        F.datediff(F.lit(as_of), F.to_date(F.max("sold_at"))).alias("recency_days"),
+        F.countDistinct(F.to_date("sold_at")).alias("frequency"),
+        F.sum("revenue").cast("decimal(38,2)").alias("monetary"),
+    )
+    cuts = [0.2, 0.4, 0.6, 0.8]
+    bounds = per_customer.agg(
+        F.percentile_approx("recency_days", cuts, accuracy).alias("r_cuts"),
+        F.percentile_approx("frequency", cuts, accuracy).alias("f_cuts"),
+        F.percentile_approx(F.col("monetary").cast("double"), cuts, accuracy).alias("m_cuts"),
+    )
+
+    def score(value: F.Column, boundaries: str, higher_is_better: bool) -> F.Column:
+        above = F.size(F.filter(F.col(boundaries), lambda b: b < value))
+        rank = F.lit(1) + above
+        return (rank if higher_is_better else F.lit(6) - rank).cast("int")
+
+    scored = attach_scalars(per_customer, bounds).select(
+        "customer_id",
+        "recency_days",
+        "frequency",
+        "monetary",
+        score(F.col("recency_days"), "r_cuts", False).alias("r"),
+        score(F.col("frequency"), "f_cuts", True).alias("f"),
+        score(F.col("monetary").cast("double"), "m_cuts", True).alias("m"),
+    )
+    segment = F.lit(None).cast("string")
+    for label, condition in reversed(RFM_SEGMENTS):
+        segment = F.when(F.expr(condition), label).otherwise(segment)
+    return scored.select(
+        "customer_id",
+        F.col("recency_days").cast("long").alias("recency_days"),
+        F.col("frequency").cast("long").alias("frequency"),
+        "monetary",
+        F.col("r").alias("recency_score"),
+        F.col("f").alias("frequency_score"),
+        F.col("m").alias("value_score"),
+        segment.alias("segment"),
+    )
