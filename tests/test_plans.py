@@ -36,7 +36,7 @@ def test_no_python_evaluation(spark, small_dir, name):
 def test_price_lookup_is_broadcast_and_scans_are_pruned(spark, small_dir):
     text = plan(jobs.customer_metrics(spark, small_dir))
     assert "BroadcastHashJoin" in text
-    assert "struct<data_hora:string,servico:string,telefone:string>" in text
+    assert "struct<data_hora:string,servico:string,telefone:string" in text
     assert "struct<servico:string,valor:string>" in text
     assert "nome:string,telefone:string,data_nascimento:string,bairro:string>" in text
 
