@@ -28,7 +28,7 @@ from shearline.operators import (
 )
 from shearline.plans import customers as dimension
 from shearline.plans import refresh
-from shearline.session import new_run_dir
+from shearline.session import checkpoint_dir, new_run_dir
 from shearline.sources import csv_records, tables
 from shearline.streaming import incremental, sales_stream
 
@@ -166,10 +166,19 @@ def metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.metrics_json(_kpis(spark, tables_dir))
 
 
+def shared_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced sales checkpointed once, for jobs whose plan reads them in several branches.
+
+    Without it every branch would scan and parse the raw sale sheet again.
+    """
+    checkpoint_dir(spark)
+    return sales(spark, tables_dir, numbered=False).checkpoint(eager=True)
+
+
 def report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = report_day(spark)
     c = customers(spark, tables_dir)
-    s = sales(spark, tables_dir, numbered=False)
+    s = shared_sales(spark, tables_dir)
     metrics = marts.customer_metrics(c, s, as_of)
     kpis = report.period_kpis_with_totals(s, as_of)
     detail = marts.sales_detail(s, c)
@@ -223,7 +232,7 @@ def neighborhood_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = customers(spark, tables_dir)
-    s = sales(spark, tables_dir, numbered=False)
+    s = shared_sales(spark, tables_dir)
     unique = staging.dedupe_customers(c).drop("signup_rows")
     deduped = marts.customer_metrics(unique, s, report_day(spark))
     return segments.customer_360(deduped, visits.customer_visit_gaps(s), c)
