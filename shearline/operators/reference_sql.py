@@ -14,15 +14,21 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 _PRELUDE = "staging"
+# Folders holding ``<query>.sql`` files: the operators and the stored-table jobs.
+_FOLDERS = (_HERE, _HERE.parent / "plans")
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for folder in _FOLDERS for p in folder.glob("*.sql")}
 
 
 def available() -> list[str]:
     """Names of the queries that have a reference statement."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _PRELUDE)
+    return sorted(name for name in _files() if name != _PRELUDE)
 
 
 def _text(name: str) -> str:
-    lines = (_HERE / f"{name}.sql").read_text(encoding="utf-8").splitlines()
+    lines = _files()[name].read_text(encoding="utf-8").splitlines()
     return "\n".join(line for line in lines if not line.lstrip().startswith("--"))
 
 
@@ -30,6 +36,5 @@ def reference_query(name: str, as_of: dt.date) -> str:
     """The full statement for ``name`` with the report day filled in."""
     body = _text(name).strip()
     prelude = _text(_PRELUDE).strip()
-    joiner = "\n" if body.startswith(",") else "\n"
-    sql = f"WITH RECURSIVE {prelude}{joiner}{body}"
+    sql = f"WITH RECURSIVE {prelude}\n{body}"
     return sql.replace("{as_of}", as_of.isoformat())
