@@ -27,7 +27,7 @@ from shearline.operators import (
     visits,
 )
 from shearline.plans import customers as dimension
-from shearline.plans import refresh
+from shearline.plans import refresh, store
 from shearline.session import checkpoint_dir, new_run_dir
 from shearline.sources import csv_records, tables
 from shearline.streaming import incremental, sales_stream
@@ -193,6 +193,9 @@ def report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest insights; empty when the history table does not exist yet."""
+    if not store.exists(spark, tables.table_path(tables_dir, "insight_log")):
+        return spark.createDataFrame([], "rank int, reference_date date, insight string")
     return report.recent_insights(tables.insight_log(spark, tables_dir))
 
 
