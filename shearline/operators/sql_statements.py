@@ -23,7 +23,7 @@ def _files() -> dict[str, Path]:
 
 
 def available() -> list[str]:
-    """Names of the queries that have a reference statement."""
+    """Names of the queries that have a plain-SQL statement."""
     return sorted(name for name in _files() if name != _PRELUDE)
 
 
@@ -32,7 +32,7 @@ def _text(name: str) -> str:
     return "\n".join(line for line in lines if not line.lstrip().startswith("--"))
 
 
-def reference_query(name: str, as_of: dt.date) -> str:
+def statement(name: str, as_of: dt.date) -> str:
     """The full statement for ``name`` with the report day filled in."""
     body = _text(name).strip()
     prelude = _text(_PRELUDE).strip()

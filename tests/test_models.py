@@ -1,4 +1,4 @@
-"""Predictive jobs judged on held-out data: later outcomes the model never saw."""
+"""Predictive jobs checked on held-out data: later outcomes the model never saw."""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ DAY = dt.date(2026, 1, 14)
 
 
 def _document(spark):
+    # A made-up KPI document; only its presence matters here.
     return spark.createDataFrame([('{"ticket_medio":"1.00"}',)], "metrics_json string")
 
 
