@@ -134,8 +134,10 @@ def referral_summary(customers: DataFrame, metrics: DataFrame) -> DataFrame:
     ).filter(F.col("referrer_id").isNotNull())
     values = metrics.select("customer_id", "lifetime_value").filter(F.col("customer_id").isNotNull())
     joined = referred.join(names, "referrer_id", "left").join(values, "customer_id", "left")
-    return joined.groupBy("referrer_id").agg(
+    summary = joined.groupBy("referrer_id").agg(
         F.coalesce(F.first("referrer_name", ignorenulls=True), F.lit(UNKNOWN_REFERRER)).alias("referrer_name"),
         F.count("customer_id").alias("referred_count"),
         F.sum("lifetime_value").cast("decimal(38,2)").alias("referred_revenue"),
     )
+    # Published with the most productive referrers first (one row per referrer phone).
+    return summary.orderBy(F.col("referred_count").desc(), F.col("referrer_id").asc())
