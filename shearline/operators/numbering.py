@@ -1,11 +1,13 @@
 """Gapless, deterministic row numbers without a single-task sort.
 
 A window ``row_number()`` without a partition moves every row to one task.  Instead the
-rows are range-partitioned on the sort key and sorted within each partition, the result is
-checkpointed so its partitions are fixed, and each row gets the number of rows in earlier
-partitions plus its position in its own partition.  A random last key spreads runs of
-identical rows over several partitions; identical rows are interchangeable, so the output
-does not depend on it.
+rows are range-partitioned on the sort key, sorted within each partition and written as
+a Parquet table in the shared checkpoint folder, one file per range.  The file's part
+number gives the range's place in the global order and Parquet's row index gives the
+row's place inside it, so each row's number is the row count of all earlier files plus
+its index.  A random last key spreads runs of identical rows over several ranges;
+identical rows are interchangeable, so the output does not depend on it.  The written
+table also cuts the lineage: later stages read fixed files, whatever executors are lost.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shearline.session import checkpoint_dir
+from shearline.session import checkpoint_dir, new_run_dir
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+_PART = r"part-(\d+)"
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
@@ -27,19 +29,23 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, partitions: i
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_last() for c in order_by] + [F.col("_tie").asc()]
-    ordered = (
+    path = new_run_dir(spark, "numbered")
+    (
         df.withColumn("_tie", F.rand(7))
         .repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)
-        .checkpoint(eager=True)
+        .drop("_tie")
+        .write.mode("errorifexists")
+        .parquet(path)
     )
-    located = ordered.select(
+    stored = spark.read.parquet(path)
+    located = stored.select(
         "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
+        F.regexp_extract(F.col("_metadata.file_name"), _PART, 1).cast("int").alias("_part"),
+        F.col("_metadata.row_index").alias("_index"),
     )
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition, so this small window is cheap.
+    # One row per written file, so this small window is cheap.
     offsets = counts.select(
         "_part",
         F.coalesce(
@@ -47,8 +53,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, partitions: i
             F.lit(0),
         ).alias("_offset"),
     )
-    position = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
     numbered = located.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + position + 1).cast("long")
+        name, (F.col("_offset") + F.col("_index") + 1).cast("long")
     )
-    return numbered.drop("_tie", "_part", "_mid", "_offset")
+    return numbered.drop("_part", "_index", "_offset")
