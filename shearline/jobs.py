@@ -28,7 +28,8 @@ from shearline.operators import (
 )
 from shearline.plans import customers as dimension
 from shearline.plans import refresh, store
-from shearline.session import checkpoint_dir, new_run_dir
+from shearline.operators.common import materialise
+from shearline.session import new_run_dir
 from shearline.sources import csv_records, tables
 from shearline.streaming import incremental, sales_stream
 
@@ -171,8 +172,7 @@ def shared_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Without it every branch would scan and parse the raw sale sheet again.
     """
-    checkpoint_dir(spark)
-    return sales(spark, tables_dir, numbered=False).checkpoint(eager=True)
+    return materialise(sales(spark, tables_dir, numbered=False), "shared-sales")
 
 
 def report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

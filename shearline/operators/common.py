@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shearline.session import checkpoint_dir, new_run_dir
+
 # Largest number of rows broadcast without a further check: lookup sheets such as the
 # price list or monthly goals stay far below it.
 BROADCAST_ROW_LIMIT = 100_000
@@ -77,3 +79,17 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     key = "_scalar_key"
     return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+
+
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Used where one job reads the same costly frame in several branches: the branches
+    then scan fixed, columnar files (with column pruning) instead of recomputing it, and
+    the lineage is cut for lost executors.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    path = new_run_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
