@@ -1,6 +1,6 @@
 """Column expressions shared by the operators.  All are built-in Spark expressions."""
 
-from shearline.functions.calendar import (
+from shearline.functions.dates import (
     AGE_BANDS,
     DAYPARTS,
     WEEKDAYS,

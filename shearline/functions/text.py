@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing Unicode space separators (U+0020, U+00A0 and the rest of
-# category Zs).  Tabs and line breaks are not space separators and are kept.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# The Unicode space separators (general category Zs): U+0020, U+00A0, U+1680,
+# U+2000 to U+200A, U+202F, U+205F and U+3000.  Tabs and line breaks are not among them.
+UNICODE_SPACES = "\u0020\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u202f\u205f\u3000"
 
 
 def strip_spaces(c: Column) -> Column:
-    """Remove leading and trailing Unicode space separators."""
-    return F.regexp_replace(c, _EDGE_SPACES, "")
+    """Remove leading and trailing Unicode space separators (a character trim, no regex)."""
+    return F.btrim(c, F.lit(UNICODE_SPACES))
 
 
 def upper_clean(c: Column) -> Column:
