@@ -508,3 +508,7 @@ def service_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.customer_rfm_segments(_unnumbered(spark, tables_dir), report_day(spark))
+
+
+def referral_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return referrals.referral_conversion(customers(spark, tables_dir), _unnumbered(spark, tables_dir))

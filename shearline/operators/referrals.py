@@ -113,3 +113,25 @@ def referral_generation(customers: DataFrame) -> DataFrame:
     return referred.join(found, "customer_id", "left").select(
         "customer_id", F.col("generation").cast("int").alias("generation"), "root_id"
     )
+
+
+def referral_conversion(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per referrer phone: people referred, how many of them bought, and the share.
+
+    Referred people are the distinct non-empty phones of sign-ups naming the referrer
+    (never the referrer itself); a buyer has at least one sale under that phone.
+    """
+    referred = (
+        customers.filter(
+            (F.col("referrer_id") != "") & (F.col("customer_id") != "") & (F.col("customer_id") != F.col("referrer_id"))
+        )
+        .select("referrer_id", "customer_id")
+        .distinct()
+    )
+    buyers = sales.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("_bought", F.lit(1))
+    joined = referred.join(buyers, "customer_id", "left")
+    return joined.groupBy("referrer_id").agg(
+        F.count(F.lit(1)).alias("referred"),
+        F.count("_bought").alias("buyers"),
+        (F.count("_bought") / F.count(F.lit(1))).alias("conversion"),
+    )
