@@ -216,3 +216,15 @@ def legacy_layout_sales(raw: DataFrame) -> DataFrame:
         lower_clean(F.col("Tipo_Venda")).alias("service"),
         F.coalesce(money(F.translate(F.col("Valor"), ",", ".")), zero_money()).alias("revenue"),
     )
+
+
+def map_sheet_columns(raw: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Adapt a sheet with other column names to the standard layout.
+
+    ``mapping`` maps the sheet's column names to standard ones; unmapped columns are
+    dropped and a missing mapped column is an error, as cleaning selects by name.
+    """
+    missing = [source for source in mapping if source not in raw.columns]
+    if missing:
+        raise ValueError(f"sheet lacks columns {missing}")
+    return raw.select(*[F.col(f"`{source}`").alias(target) for source, target in mapping.items()])
