@@ -150,6 +150,7 @@ def visit_demand_forecast(
     )
     future = _each_daypart(future_days).withColumn("weekday", weekday_name(F.col("day")))
     margin = F.lit(1.96) * F.col("sd")
+    # ``profile`` has one row per weekday and daypart: 21 rows at most.
     return future.join(F.broadcast(profile), ["weekday", "daypart"], "left").select(
         "day",
         "weekday",

@@ -120,6 +120,7 @@ def month_to_date_pace(sales: DataFrame, goals: DataFrame, as_of: dt.date) -> Da
     zero = F.lit(0).cast("decimal(38,2)")
     # At most 31 days: one small ordered window for the running total.
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    # ``daily`` holds at most one row per day of the month so far (31 at most).
     days = (
         calendar.join(F.broadcast(daily), "day", "left")
         .withColumn("revenue", F.coalesce(F.col("revenue"), zero).cast("decimal(38,2)"))

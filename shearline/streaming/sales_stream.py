@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shearline.functions import daypart, weekday_name
+from shearline.operators.common import bounded_broadcast
 from shearline.operators.staging import parse_sales, zero_money
 from shearline.plans import store
 
@@ -47,7 +48,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def priced_stream(raw_visits: DataFrame, prices: DataFrame) -> DataFrame:
     """Streamed sales priced from the static price list, as the batch pricing does."""
-    lookup = F.broadcast(prices.select("service", "price").filter(F.col("service").isNotNull()))
+    lookup = bounded_broadcast(prices.select("service", "price").filter(F.col("service").isNotNull()))
     return parse_sales(raw_visits).join(lookup, "service", "left").select(
         "customer_id", "sold_at", "service", F.coalesce(F.col("price"), zero_money()).alias("revenue")
     )
