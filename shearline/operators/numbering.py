@@ -20,6 +20,24 @@ from pyspark.sql import functions as F
 from shearline.session import checkpoint_dir, new_run_dir
 
 _PART = r"part-(\d+)"
+# Target size of one sorted range: large inputs get more ranges than the shuffle setting.
+RANGE_BYTES = 256 * 1024 * 1024
+# Catalyst reports sizes it cannot estimate as (nearly) the largest long.
+UNKNOWN_SIZE = 2**62
+
+
+def range_count(df: DataFrame) -> int:
+    """Number of sorted ranges: the shuffle setting, or more when the input is large.
+
+    The size is Catalyst's estimate for the optimised plan, so no data is read.
+    """
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = size if isinstance(size, int) else int(size.toString())
+    if estimate >= UNKNOWN_SIZE:
+        return configured
+    return int(max(configured, -(-estimate // RANGE_BYTES)))
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
@@ -27,7 +45,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, partitions: i
     spark = df.sparkSession
     checkpoint_dir(spark)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = range_count(df)
     keys = [F.col(c).asc_nulls_last() for c in order_by] + [F.col("_tie").asc()]
     path = new_run_dir(spark, "numbered")
     (
