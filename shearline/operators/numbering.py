@@ -1,13 +1,12 @@
 """Gapless, deterministic row numbers without a single-task sort.
 
 A window ``row_number()`` without a partition moves every row to one task.  Instead the
-rows are range-partitioned on the sort key, sorted within each partition and written as
-a Parquet table in the shared checkpoint folder, one file per range.  The file's part
-number gives the range's place in the global order and Parquet's row index gives the
-row's place inside it, so each row's number is the row count of all earlier files plus
-its index.  A random last key spreads runs of identical rows over several ranges;
-identical rows are interchangeable, so the output does not depend on it.  The written
-table also cuts the lineage: later stages read fixed files, whatever executors are lost.
+rows are range-partitioned on the sort key (all columns, so the order is total), sorted
+within each partition and written as a Parquet table in the shared checkpoint folder,
+one file per range.  The file's part number gives the range's place in the global order
+and Parquet's row index gives the row's place inside it, so each row's number is the
+row count of all earlier files plus the rows before it in its file.  The written table
+also cuts the lineage: later stages read fixed files, whatever executors are lost.
 """
 
 from __future__ import annotations
@@ -41,18 +40,26 @@ def range_count(df: DataFrame) -> int:
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n following ``order_by`` (each ascending, NULL last)."""
+    """Add ``name`` = 1..n following ``order_by`` (each ascending, NULL last).
+
+    Identical rows are first folded into one row with a copy count (a map-side
+    aggregate, so even a group of copies holding a large share of the rows costs one
+    row), the distinct rows are numbered, and each is expanded back into its copies
+    with consecutive numbers.  Every step is a deterministic function of the data, so
+    a task recomputed after a lost executor produces exactly the same rows.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    columns = df.columns
+    rest = [c for c in columns if c not in order_by]
+    folded = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     if partitions is None:
         partitions = range_count(df)
-    keys = [F.col(c).asc_nulls_last() for c in order_by] + [F.col("_tie").asc()]
+    keys = [F.col(c).asc_nulls_last() for c in order_by] + [F.col(c).asc_nulls_last() for c in rest]
     path = new_run_dir(spark, "numbered")
     (
-        df.withColumn("_tie", F.rand(7))
-        .repartitionByRange(partitions, *keys)
+        folded.repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)
-        .drop("_tie")
         .write.mode("errorifexists")
         .parquet(path)
     )
@@ -62,7 +69,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, partitions: i
         F.regexp_extract(F.col("_metadata.file_name"), _PART, 1).cast("int").alias("_part"),
         F.col("_metadata.row_index").alias("_index"),
     )
-    counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = located.groupBy("_part").agg(F.sum("_copies").alias("_rows"))
     # One row per written file, so this small window is cheap.
     offsets = counts.select(
         "_part",
@@ -71,7 +78,14 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, partitions: i
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = located.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_index") + 1).cast("long")
+    # Copies before each row inside its own file: a window over one sorted range.
+    in_file = Window.partitionBy("_part").orderBy("_index").rowsBetween(Window.unboundedPreceding, -1)
+    first = (
+        located.join(F.broadcast(offsets), "_part")
+        .withColumn("_before", F.coalesce(F.sum("_copies").over(in_file), F.lit(0)))
+        .withColumn("_first", (F.col("_offset") + F.col("_before") + 1).cast("long"))
+    )
+    expanded = first.withColumn(
+        name, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1))
     )
-    return numbered.drop("_part", "_index", "_offset")
+    return expanded.select(*columns, name)

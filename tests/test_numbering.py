@@ -39,3 +39,13 @@ def test_result_does_not_depend_on_input_partitioning(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "sold_at timestamp_ntz, customer_id string")
     assert number_rows(df, ["sold_at"], "n").count() == 0
+
+
+def test_a_large_group_of_copies_gets_consecutive_numbers(spark):
+    # Made-up rows: one row repeated as many times as all other rows together.
+    distinct = [(dt.datetime(2026, 1, 2, h), str(h), "corte") for h in range(24)] * 10
+    copy = (dt.datetime(2026, 1, 1, 12), "7", "barba")
+    df = spark.createDataFrame(distinct + [copy] * 240, "sold_at timestamp_ntz, customer_id string, service string")
+    rows = number_rows(df, ["sold_at", "customer_id", "service"], "n", partitions=5).orderBy("n").collect()
+    assert [r["n"] for r in rows] == list(range(1, 481))
+    assert all(tuple(r)[:3] == copy for r in rows[:240])
