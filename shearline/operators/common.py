@@ -9,17 +9,30 @@ from pyspark.sql import functions as F
 
 from shearline.session import checkpoint_dir, new_run_dir
 
-# Largest number of rows broadcast without a further check: lookup sheets such as the
-# price list or monthly goals stay far below it.
+# Largest number of rows broadcast after counting: lookup sheets such as the price list
+# or monthly goals stay far below it.
 BROADCAST_ROW_LIMIT = 100_000
+# Plans whose estimated size is below this are broadcast without counting.
+BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
+# Catalyst reports sizes it cannot estimate as (nearly) the largest long.
+UNKNOWN_SIZE = 2**62
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate for the optimised plan (no data is read)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when its size is proven small.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned unchanged,
-    so the join falls back to a shuffle join chosen by adaptive execution.
+    A plan estimated below ``BROADCAST_BYTE_LIMIT`` is broadcast directly; otherwise at
+    most ``max_rows + 1`` rows are counted.  A larger side is returned unchanged, so the
+    join falls back to a shuffle join chosen by adaptive execution.
     """
+    if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -16,13 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shearline.operators.common import UNKNOWN_SIZE, estimated_bytes
 from shearline.session import checkpoint_dir, new_run_dir
 
 _PART = r"part-(\d+)"
 # Target size of one sorted range: large inputs get more ranges than the shuffle setting.
 RANGE_BYTES = 256 * 1024 * 1024
-# Catalyst reports sizes it cannot estimate as (nearly) the largest long.
-UNKNOWN_SIZE = 2**62
 
 
 def range_count(df: DataFrame) -> int:
@@ -32,8 +31,7 @@ def range_count(df: DataFrame) -> int:
     """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    estimate = size if isinstance(size, int) else int(size.toString())
+    estimate = estimated_bytes(df)
     if estimate >= UNKNOWN_SIZE:
         return configured
     return int(max(configured, -(-estimate // RANGE_BYTES)))
