@@ -1,6 +1,6 @@
 """Plain-SQL statements of what the queries compute, used to test them.
 
-Each ``<query>.sql`` file beside the operators states one query over the raw sheet
+Each ``<query>.sql`` file, kept beside the code of its query, states one query over the raw sheet
 tables (``signups``, ``visits``, ``price_list``, ``monthly_goals``, ``insight_log``...)
 in portable SQL; ``staging.sql`` holds the staged sheets and marts they share.  The
 statements favour clarity over speed: they are a second, independent statement of the
@@ -14,8 +14,8 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 _PRELUDE = "staging"
-# Folders holding ``<query>.sql`` files: the operators and the stored-table jobs.
-_FOLDERS = (_HERE, _HERE.parent / "plans")
+# Folders holding ``<query>.sql`` files, each beside the code of its queries.
+_FOLDERS = (_HERE, _HERE.parent / "plans", _HERE.parent / "streaming")
 
 
 def _files() -> dict[str, Path]:
