@@ -512,3 +512,7 @@ def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def referral_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return referrals.referral_conversion(customers(spark, tables_dir), _unnumbered(spark, tables_dir))
+
+
+def win_back_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.win_back_outcomes(_unnumbered(spark, tables_dir), report_day(spark))

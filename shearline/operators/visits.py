@@ -177,3 +177,41 @@ __all__ = [
     "visit_days",
     "visit_gaps",
 ]
+
+
+def _latest_checkpoint(as_of: dt.date, horizon: int) -> dt.date:
+    """The last month end whose following ``horizon`` days end on or before ``as_of``."""
+    candidate = month_end(as_of - dt.timedelta(days=horizon))
+    if candidate + dt.timedelta(days=horizon) > as_of:
+        candidate = candidate.replace(day=1) - dt.timedelta(days=1)
+    return candidate
+
+
+def win_back_outcomes(sales: DataFrame, as_of: dt.date, inactive_days: int = 30, horizon: int = 30) -> DataFrame:
+    """At each month end: customers lapsed then, and how many came back within ``horizon`` days.
+
+    A customer is lapsed at a month end when the last visit before it is more than
+    ``inactive_days`` days old.  Each gap between consecutive visit days (or after the
+    last one) covers a run of month ends; exploding those runs yields one row per lapsed
+    customer and month, bounded by the calendar, with no customer-by-month product.
+    Only month ends whose whole follow-up window lies on or before the report day count.
+    """
+    last = _latest_checkpoint(as_of, horizon)
+    following = Window.partitionBy("customer_id").orderBy("day")
+    gaps = visit_days(sales).select("customer_id", F.col("day").alias("prev"), F.lead("day").over(following).alias("next"))
+    low = F.date_add(F.col("prev"), inactive_days + 1)
+    high = F.least(F.coalesce(F.date_sub(F.col("next"), 1), F.lit(last)), F.lit(last))
+    months = F.sequence(F.trunc(low, "month"), F.trunc(high, "month"), F.expr("INTERVAL 1 MONTH"))
+    lapsed = (
+        gaps.filter(low <= high)
+        .select("next", F.explode(months).alias("_month"))
+        .select("next", F.last_day("_month").alias("checkpoint_day"))
+        .filter(F.col("checkpoint_day") <= F.lit(last))
+        .filter(F.col("next").isNull() | (F.col("checkpoint_day") < F.col("next")))
+    )
+    came_back = F.col("next").isNotNull() & (F.col("next") <= F.date_add(F.col("checkpoint_day"), horizon))
+    return lapsed.groupBy("checkpoint_day").agg(
+        F.count(F.lit(1)).alias("lapsed"),
+        F.count(F.when(came_back, F.lit(1))).alias("returned"),
+        (F.count(F.when(came_back, F.lit(1))) / F.count(F.lit(1))).alias("return_rate"),
+    )
