@@ -516,3 +516,12 @@ def referral_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def win_back_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.win_back_outcomes(_unnumbered(spark, tables_dir), report_day(spark))
+
+
+# Columns of the other shop's agenda sheet used by the staff report, including who served.
+AGENDA_STAFF_MAPPING = {**csv_records.AGENDA_MAPPING, "Profissional": "professional"}
+
+
+def staff_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = csv_records.latest_export_records(tables.sheet_lines(spark, tables_dir), "agenda", AGENDA_STAFF_MAPPING)
+    return demand.staff_utilisation(records, prices(spark, tables_dir))

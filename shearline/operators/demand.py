@@ -9,8 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shearline.functions import daypart, slot_label, week_start, weekday_name
-from shearline.operators.common import attach_scalars
+from shearline.functions import (
+    daypart,
+    lower_clean,
+    sale_time_or_null,
+    slot_label,
+    upper_clean,
+    week_start,
+    weekday_name,
+)
+from shearline.operators.common import attach_scalars, bounded_broadcast
 
 
 def _revenue_sum() -> F.Column:
@@ -137,3 +145,28 @@ def neighborhood_peak_slots(detail: DataFrame) -> DataFrame:
 def referred_vs_organic(detail: DataFrame) -> DataFrame:
     """Sales and revenue by the buyer's cleaned referral flag (NULL for unknown phones)."""
     return detail.groupBy("referred_flag").agg(F.count(F.lit(1)).alias("sales"), _revenue_sum().alias("revenue"))
+
+
+def staff_utilisation(records: DataFrame, prices: DataFrame) -> DataFrame:
+    """Sales and revenue per professional and daypart, from a sale sheet that names them.
+
+    ``records`` holds raw sale cells (``data_hora``, ``servico``, ``telefone``) and
+    ``professional``.  Times are read leniently here (a sheet kept by another shop), and
+    records without a readable time are left out.  Revenue comes from the price list as
+    for the shop's own sales; ``share`` is the part of the professional's sales.
+    """
+    lookup = prices.select("service", "price").filter(F.col("service").isNotNull())
+    sales = records.select(
+        upper_clean(F.col("professional")).alias("professional"),
+        sale_time_or_null(F.col("data_hora")).alias("sold_at"),
+        lower_clean(F.col("servico")).alias("service"),
+    ).filter(F.col("sold_at").isNotNull())
+    priced = sales.join(bounded_broadcast(lookup), "service", "left").withColumn(
+        "revenue", F.coalesce(F.col("price"), F.lit(0).cast("decimal(10,2)"))
+    )
+    per_slot = priced.groupBy("professional", daypart(F.col("sold_at")).alias("daypart")).agg(
+        F.count(F.lit(1)).alias("sales"), _revenue_sum().alias("revenue")
+    )
+    # One row per professional and daypart: a short table.
+    per_professional = Window.partitionBy("professional")
+    return per_slot.withColumn("share", F.col("sales") / F.sum("sales").over(per_professional))
