@@ -20,6 +20,10 @@ PLAIN_QUERIES = (
     "csv_parse_exports",
     "approx_top_phones",
     "insight_history_metrics",
+    "win_back_outcomes",
+    "staff_utilisation",
+    "referral_conversion",
+    "customer_rfm_segments",
 )
 
 
