@@ -7,8 +7,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shearline.llm import mixing, packing, pii, quality_rules, simhash_dedup
+from pyspark.sql import functions as F
+
+from shearline.llm import (
+    mixing,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    simhash_dedup,
+    token_counts,
+    url_filter,
+)
+
+# Sites that the crawl takes or leaves out.
+URL_RULES = """
+SELECT * FROM VALUES
+  ('org', '/', 'allow'),
+  ('example.org', '/es/', 'block'),
+  ('example.org', '/en/1', 'block'),
+  ('com', '/fr/', 'allow'),
+  ('com', '/de/', 'block')
+AS rules(host, path, verdict)
+"""
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +60,27 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4096 tokens."""
     return packing.pack_documents(table(spark, tables_dir, "documents"), with_ids=False)
+
+
+def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return token_counts.section_tokens(table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones.
+
+    The other fifth, by a checksum of the document's id, is held out to measure the scores.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = table(spark, tables_dir, "labels").filter(~held_out)
+    model = quality_classifier.train(docs, labels, key="doc_id", text="text", label="quality")
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the site rules allow or block every page."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages, spark.sql(URL_RULES)).drop("url")
