@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shearline.llm import (
+    fingerprints,
     mixing,
     packing,
     pii,
@@ -84,3 +85,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the site rules allow or block every page."""
     pages = table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, spark.sql(URL_RULES)).drop("url")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how it responds to edits."""
+    return fingerprints.fingerprint_report(table(spark, tables_dir, "documents"))
