@@ -17,6 +17,7 @@ from shearline.llm import (
     quality_classifier,
     quality_rules,
     simhash_dedup,
+    substring_dedup,
     token_counts,
     url_filter,
 )
@@ -90,3 +91,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document, and how it responds to edits."""
     return fingerprints.fingerprint_report(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that are left when passages of 35 repeated words are removed."""
+    kept = substring_dedup.remove_repeats(table(spark, tables_dir, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
