@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -204,21 +205,28 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("mark", mark)
 
-    def select(wanted: bool):
-        def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield batch.filter(pa.array(shared.value[batch.column("mark").to_numpy()] == wanted))
-
-        return texts.map_batches(rows, convert, rows.schema)
-
     counts = [StructField("n_words", LongType()), StructField("n_removed", LongType())]
     schema = StructType([docs.schema[key], *counts, StructField("text", StringType())])
 
-    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        starts = batch.column("starts").to_pylist() if "starts" in batch.schema.names else [None] * batch.num_rows
-        kept = [_kept(t, np.array(s or [], dtype=np.int64), window) for t, s in zip(texts.utf8(batch.column("text")), starts)]
+    def cut(batch: pa.RecordBatch, starts: list[np.ndarray]) -> pa.RecordBatch:
+        kept = [_kept(t, s, window) for t, s in zip(texts.utf8(batch.column("text")), starts)]
         words, removed, left = zip(*kept) if kept else ((), (), ())
         arrays = [pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), *arrays], names=schema.names)
+        return pa.RecordBatch.from_arrays([batch.column("key"), *arrays], names=schema.names)
+
+    def is_marked(batch: pa.RecordBatch) -> np.ndarray:
+        return shared.value[batch.column("mark").to_numpy()] == 1
+
+    def without_repeats(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        batch = batch.filter(pa.array(~is_marked(batch)))
+        yield cut(batch, [np.empty(0, np.int64)] * batch.num_rows)
+
+    def marked_only(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield batch.filter(pa.array(is_marked(batch)))
+
+    def with_repeats(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = np.array([size or 0 for size in pc.list_value_length(batch.column("starts")).to_pylist()], dtype=np.int64)
+        yield cut(batch, np.split(batch.column("starts").flatten().to_numpy(), np.cumsum(sizes)[:-1]))
 
-    unique = texts.map_batches(select(False), cut, schema)
-    return unique.union(texts.map_batches(select(True).join(found, "key", "left"), cut, schema))
+    joined = texts.map_batches(rows, marked_only, rows.schema).join(found, "key", "left")
+    return texts.map_batches(rows, without_repeats, schema).union(texts.map_batches(joined, with_repeats, schema))

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Bytes 0x80-0xBF continue a UTF-8 character; all others start one.
 CONTINUATION = bytes(range(0x80, 0xC0))
+ROWS_TOGETHER = 1000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,11 +45,16 @@ def n_characters(text: bytes) -> int:
 
 
 def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType) -> DataFrame:
-    """Apply ``convert`` to each Arrow batch of ``df``; it yields batches of ``schema``."""
+    """Apply ``convert`` to the Arrow batches of ``df``; it yields batches of ``schema``.
+
+    Batches come in parts of ``ROWS_TOGETHER`` rows, as Python's form of a text takes several
+    times its size.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from convert(batch)
+            for first in range(0, batch.num_rows, ROWS_TOGETHER):
+                yield from convert(batch.slice(first, ROWS_TOGETHER))
 
     return df.mapInArrow(run, schema)
 
