@@ -20,11 +20,10 @@ often as they occur, and an empty table gives an empty result.
 
 from __future__ import annotations
 
-import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -42,38 +41,50 @@ CAPACITY = 4096
 # Rows of one length that are numbered together.
 NUMBERED_TOGETHER = 10_000
 
-# How the vocabulary's own splitter cuts a lower-case word of printable ASCII.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# How the vocabulary's splitter cuts a word that its normaliser has lower-cased.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+# Below this character, composing accents and lower-casing work on each character alone.
+FIRST_UNUSUAL = "\u0250"
 
 
-@lru_cache(maxsize=2)
 def word_tokens(path: str) -> texts.WordTokens:
     """Token ids of words under a vocabulary that drops white space and so never joins words.
 
-    Plain ASCII words skip the tokeniser's Unicode normalisation, which they wouldn't change.
+    Words of common Latin characters are cut here and their parts looked up or merged one by
+    one, which gives the same ids as the whole tokeniser in a fraction of the time.
     """
+    import regex
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    part_ids: dict[str, list[int]] = {}
+    usual = [chr(i) for i in range(ord("!"), ord(FIRST_UNUSUAL)) if chr(i).isprintable()]
+    # The characters by which the vocabulary writes a character's bytes.
+    as_bytes = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in usual}
+    cut = regex.compile(PARTS).findall
+    part_ids: dict[str, array] = {}
 
-    def encode_plain(word: str) -> list[int]:
+    def encode_usual(word: str) -> list[int]:
         ids = []
-        for part in ASCII_PARTS.findall(word.lower()):
-            if part not in part_ids:
-                if len(part_ids) >= 200_000:
+        for part in cut(word):
+            known = part_ids.get(part)
+            if known is None:
+                if len(part_ids) >= 300_000:
                     part_ids.clear()
-                part_ids[part] = [token.id for token in tokenizer.model.tokenize(part)]
-            ids += part_ids[part]
+                known = part_ids[part] = array("I", [t.id for t in tokenizer.model.tokenize(part.translate(as_bytes))])
+            ids.extend(known)
         return ids
 
     def encode(words: list[bytes]) -> list[list[int]]:
-        decoded = [word.decode("utf-8", "replace") for word in words]
-        plain = [word.isascii() and word.isprintable() and "<|" not in word for word in decoded]
-        others = iter(tokenizer.encode_batch([w for w, p in zip(decoded, plain) if not p], add_special_tokens=False))
-        return [encode_plain(w) if p else next(others).ids for w, p in zip(decoded, plain)]
+        found = []
+        for word in (word.decode("utf-8", "replace") for word in words):
+            lower = word.lower()
+            if lower.isprintable() and max(lower) < FIRST_UNUSUAL and "<|" not in lower:
+                found.append(encode_usual(lower))
+            else:
+                found.append(tokenizer.encode(word, add_special_tokens=False).ids)
+        return found
 
-    return texts.WordTokens(encode, limit=700_000)
+    return texts.WordTokens(encode)
 
 
 def token_pieces(
@@ -90,7 +101,7 @@ def token_pieces(
     schema = StructType([docs.schema[key], *fields, *[StructField("ids", ArrayType(IntegerType()))] * with_ids])
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        vocabulary = word_tokens(path)
+        vocabulary = texts.loaded(word_tokens, path)
         rows, pieces = [], []
         for row, value in enumerate(texts.utf8(batch.column(text))):
             ids = np.append(vocabulary.ids(vocabulary.codes(value.split())), np.uint32(END_ID)).astype("<u4")

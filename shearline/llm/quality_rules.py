@@ -20,7 +20,6 @@ output row; repeated rows are judged alike; an empty table gives an empty result
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -88,7 +87,6 @@ MEASURES = StructType(
 )
 
 
-@lru_cache(maxsize=2)
 def _vocabulary(path: str) -> tuple[texts.WordTokens, np.ndarray]:
     """Token ids of words under a vocabulary, and which ids stand for a single byte."""
     from sentencepiece import SentencePieceProcessor
@@ -176,7 +174,7 @@ def quality_measures(
     kept = [f.name for f in schema][:-1]
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        vocabulary, is_byte = _vocabulary(path)
+        vocabulary, is_byte = texts.loaded(_vocabulary, path)
         rows = [measure(t, vocabulary, is_byte, bands) for t in texts.utf8(batch.column(text))]
         columns = list(zip(*rows)) or [[] for _ in MEASURES]
         types = {"string": pa.string(), "long": pa.int64(), "bigint": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}

@@ -9,7 +9,9 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import repeat
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=1)
+def loaded(load: Callable[[str], Any], path: str) -> Any:
+    """What ``load`` makes of a vocabulary file; only the last one used stays in memory."""
+    return load(path)
+
+
 def word_count(text: Column) -> Column:
     """Number of words as a long; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
@@ -67,7 +75,7 @@ class WordTokens:
     ``limit`` words are known and so bounds the memory.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self._forget()
 

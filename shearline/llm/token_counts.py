@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,11 +60,6 @@ class DocumentEncoder:
         return np.cumsum(self.n_bytes[ids])
 
 
-@lru_cache(maxsize=2)
-def document_encoder(path: str) -> DocumentEncoder:
-    return DocumentEncoder(path)
-
-
 def attribute(token_ends: np.ndarray, section_starts: np.ndarray) -> np.ndarray:
     """Tokens per section, both given by character positions; sections adjoin each other."""
     token_starts = np.concatenate([[0], token_ends[:-1]])
@@ -97,7 +91,7 @@ def section_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
     schema = StructType([docs.schema[key], *fields])
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encoder = document_encoder(path)
+        encoder = texts.loaded(DocumentEncoder, path)
         found = [line_tokens(value, encoder) for value in texts.utf8(batch.column(text))]
         sizes = np.array([len(starts) for starts, _, _ in found], dtype=np.int64)
         rows = np.repeat(np.arange(len(found)), sizes)
