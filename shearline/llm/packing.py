@@ -12,7 +12,7 @@ sequences as the method finds:
 Pieces of equal length are interchangeable, so the plan is made for counts of lengths, which
 are as few as the capacity however large the corpus is.  It has one entry for every run of
 equal pieces put into equal gaps; the pieces themselves never leave the executors.  They are
-numbered within their length and look up their place in the plan by that number.
+numbered within their length and joined to their place in the plan by that number.
 
 NULL and empty texts are one piece holding the end id alone.  Repeated rows are packed as
 often as they occur, and an empty table gives an empty result.
@@ -68,7 +68,7 @@ def word_tokens(path: str) -> texts.WordTokens:
         for part in cut(word):
             known = part_ids.get(part)
             if known is None:
-                if len(part_ids) >= 300_000:
+                if len(part_ids) >= 200_000:
                     part_ids.clear()
                 known = part_ids[part] = array("I", [t.id for t in tokenizer.model.tokenize(part.translate(as_bytes))])
             ids.extend(known)
@@ -197,19 +197,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``pieces`` is read several times, so it should be a stored table.
     """
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    runs = np.array(sorted(plan_bins(counts, capacity)) or [[0] * len(Run._fields)], dtype=np.int64)
-    # One sorted key for length and rank, as ranks stay below 2**48.
-    starts = (runs[:, 0] << 48) + runs[:, 1]
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-
-    def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        length, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "_rank"))
-        _, first, _, first_bin, per_bin, offset = runs[np.searchsorted(starts, (length << 48) + rank, side="right") - 1].T
-        sequence = first_bin + (rank - first) // per_bin
-        places = [pa.array(sequence), pa.array(offset + (rank - first) % per_bin * length)]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in schema.names[:-2]), *places], names=schema.names)
-
-    return texts.map_batches(_numbered(pieces), convert, schema)
+    schema = ", ".join(f"{name if name == 'length' else '_' + name} long" for name in Run._fields)
+    runs = F.broadcast(pieces.sparkSession.createDataFrame(plan_bins(counts, capacity), schema))
+    numbered = _numbered(pieces)
+    of_run = (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_first") + F.col("_count"))
+    place = F.col("_rank") - F.col("_first")
+    return numbered.join(runs, (numbered["length"] == runs["length"]) & of_run).select(
+        *(numbered[c] for c in pieces.columns),
+        (F.col("_first_bin") + F.expr("(_rank - _first) div _per_bin")).alias("sequence_id"),
+        (F.col("_offset") + place % F.col("_per_bin") * numbered["length"]).alias("offset"),
+    )
 
 
 def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, **options) -> DataFrame:
