@@ -201,7 +201,9 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> Dat
     found = near_duplicates(docs.filter(F.col(key).isNotNull()), key, **options)
     stays = (F.col(key) == F.col("component_id")).alias("stays")
     rows = materialise(found.groupBy(key, stays).count(), "near_duplicates")
-    kept = docs.join(rows.filter("NOT stays OR count > 1").select(key), key, "left_anti")
+    leaving = rows.filter("NOT stays OR count > 1").select(key)
+    apart, maybe = texts.split_by_keys(docs, key, leaving)
+    kept = apart.unionByName(maybe.join(leaving, key, "left_anti"))
     repeated = rows.filter("stays AND count > 1").select(key)
     if not repeated.isEmpty():
         kept = kept.unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key]))

@@ -24,6 +24,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Bytes 0x80-0xBF continue a UTF-8 character; all others start one.
 CONTINUATION = bytes(range(0x80, 0xC0))
 ROWS_TOGETHER = 1000
+MARK_BITS = 1 << 23
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,6 +68,30 @@ def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.R
     return df.mapInArrow(run, schema)
 
 
+def split_by_keys(docs: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose key surely isn't among ``keys``, and the others.
+
+    Only the others need to be shuffled to meet ``keys``.  Keys are told apart by a bit map of
+    fixed size over their hashes, so a few of the others may have no match either.
+    """
+    mark = F.pmod(F.xxhash64(key), F.lit(MARK_BITS))
+    # Spark's bit maps count from 1.
+    parts = keys.select((mark + 1).alias("m")).groupBy(F.bitmap_bucket_number("m").alias("part"))
+    marked = np.zeros((MARK_BITS // 32768, 4096), dtype=np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("m")).alias("bits")).collect():
+        marked[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(marked.reshape(-1), bitorder="little"))
+    rows = docs.withColumn("_mark", mark)
+
+    def select(wanted: int) -> DataFrame:
+        def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            yield batch.filter(pa.array(shared.value[batch.column("_mark").to_numpy()] == wanted))
+
+        return map_batches(rows, convert, rows.schema).drop("_mark")
+
+    return select(0), select(1)
+
+
 class WordTokens:
     """Token ids of words, each encoded once and then looked up.
 
