@@ -8,12 +8,15 @@ the report day of the bundled sheet exports.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shearline.operators import (
     approx,
+    baskets,
+    customer_base,
     demand,
     history,
     legacy,
@@ -31,8 +34,10 @@ from shearline.plans import customers as dimension
 from shearline.plans import refresh, store
 from shearline.session import new_run_dir
 from shearline.sources import csv_records, tables
+from shearline.sources import export_changes as exports
 from shearline.streaming import incremental, sales_stream
 
+LOGGER = logging.getLogger(__name__)
 AS_OF_CONF = "shearline.as_of"
 DEFAULT_AS_OF = dt.date(2026, 1, 14)
 
@@ -525,3 +530,36 @@ AGENDA_STAFF_MAPPING = {**csv_records.AGENDA_MAPPING, "Profissional": "professio
 def staff_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = csv_records.latest_export_records(tables.sheet_lines(spark, tables_dir), "agenda", AGENDA_STAFF_MAPPING)
     return demand.staff_utilisation(records, prices(spark, tables_dir))
+
+
+def repeated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    visits_sheet, price_sheet = tables.visits(spark, tables_dir), prices(spark, tables_dir)
+    return baskets.repeated_sales(staging.price_sales_deduped(visits_sheet, price_sheet, numbered=False))
+
+
+def service_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.service_pairs(shared_sales(spark, tables_dir))
+
+
+def phone_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = staging.parse_sales(tables.visits(spark, tables_dir))
+    return customer_base.phone_identities(customers(spark, tables_dir), parsed)
+
+
+def neighborhood_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = dimension.customer_snapshot(customers(spark, tables_dir))
+    return customer_base.neighborhood_growth(_unnumbered(spark, tables_dir), current)
+
+
+def birthday_visit_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer; the rates over all customers together are logged."""
+    current = dimension.customer_snapshot(customers(spark, tables_dir))
+    uplift = customer_base.birthday_visit_uplift(_unnumbered(spark, tables_dir), current, report_day(spark))
+    uplift = materialise(uplift, "birthday-uplift")
+    overall = customer_base.overall_birthday_rates(uplift).first()
+    LOGGER.info("visits a month: %s in birthday months, %s in others", overall["birthday_rate"], overall["other_rate"])
+    return uplift
+
+
+def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.export_changes(tables.sheet_lines(spark, tables_dir))
