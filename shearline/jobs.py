@@ -374,6 +374,10 @@ def history_latest_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.history_latest_per_day(tables.insight_log(spark, tables_dir))
 
 
+def repeated_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.repeated_insights(tables.insight_log(spark, tables_dir))
+
+
 def legacy_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy.legacy_customer_metrics(
         legacy_layout_customers(spark, tables_dir), legacy_layout_sales(spark, tables_dir), report_day(spark)
