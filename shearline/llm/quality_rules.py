@@ -9,7 +9,8 @@ document is measured on its whole text:
 * share of byte-fallback tokens,
 * token entropy in bits,
 
-and rejected when a measure leaves the band of the document's script.  Counts of words,
+and rejected when a measure leaves the band of the document's script; scripts without a
+band of their own share a wide one.  Counts of words,
 symbols, repeated lines and repeated three-word windows are returned beside it and give
 the base rule: at least 50 words, at most half of them in repeated windows.
 
@@ -57,7 +58,16 @@ BANDS: dict[str, Band] = {
     "indic": Band(0.2, 5.0, 0.90, 3.5),
     "cjk": Band(0.2, 3.0, 0.90, 3.5),
     "hangul": Band(0.2, 3.0, 0.95, 3.5),
+    "vietnamese": Band(0.8, 7.0, 0.15, 4.5),
+    "armenian": Band(0.5, 6.0, 0.30, 3.8),
+    "georgian": Band(0.5, 6.0, 0.20, 3.6),
+    "ethiopic": Band(0.2, 3.0, 0.95, 3.4),
+    "khmer": Band(0.2, 5.0, 0.90, 3.5),
+    "burmese": Band(0.2, 5.0, 0.90, 3.5),
 }
+# For all other scripts.  Letters that are spelt in bytes repeat the same first bytes, so
+# clean text has a low entropy too.
+WIDE_BAND = Band(0.1, 8.0, 1.0, 2.5)
 
 # First byte of the UTF-8 form of each script's letters.
 LEAD_BYTES: dict[str, list[int]] = {
@@ -67,7 +77,26 @@ LEAD_BYTES: dict[str, list[int]] = {
     "semitic": [*range(0xD6, 0xDC)],
     "indic": [0xE0],
     "cjk": [*range(0xE3, 0xEA)],
-    "hangul": [*range(0xEA, 0xEE)],
+    "hangul": [*range(0xEB, 0xEE)],
+    "armenian": [0xD5],
+    "other": [*range(0xDC, 0xE0)],
+}
+
+# Second byte, where scripts share the first one with each other, with punctuation or with emoji.
+SECOND_BYTES: dict[int, dict[str, list[int]]] = {
+    0xE1: {
+        "burmese": [*range(0x80, 0x83)],
+        "georgian": [0x83, 0xB2],
+        "hangul": [*range(0x84, 0x88)],
+        "ethiopic": [*range(0x88, 0x8F)],
+        "khmer": [0x9E, 0x9F],
+        "vietnamese": [*range(0xB8, 0xBC)],
+        "greek": [*range(0xBC, 0xC0)],
+        "other": [*range(0x8F, 0x9E), *range(0xA0, 0xB2), *range(0xB3, 0xB8)],
+    },
+    0xE2: {"other": [*range(0xB0, 0xB8)]},
+    0xEA: {"other": [*range(0x80, 0xB0)], "hangul": [*range(0xB0, 0xC0)]},
+    0xF0: {"other": [*range(0x90, 0x9D), 0x9E], "cjk": [*range(0xA0, 0xB4)]},
 }
 
 MEASURES = StructType(
@@ -124,6 +153,27 @@ def repeated_words(codes: np.ndarray, width: int = 3) -> int:
     return int(covered.sum())
 
 
+def letters_by_script(text: bytes, bytes_found: np.ndarray) -> dict[str, int]:
+    """How many letters of each script a text has, given how often each byte occurs in it."""
+    letters = {script: int(bytes_found[lead].sum()) for script, lead in LEAD_BYTES.items()}
+    for first, scripts in SECOND_BYTES.items():
+        if bytes_found[first]:
+            values = np.frombuffer(text, dtype=np.uint8)
+            seconds = np.bincount(values[1:][values[:-1] == first], minlength=256)
+            for script, second in scripts.items():
+                letters[script] = letters.get(script, 0) + int(seconds[second].sum())
+    return letters
+
+
+def main_script(letters: Mapping[str, int]) -> str:
+    """The script with the most letters.
+
+    Vietnamese is mostly plain Latin letters; one in twenty with its own marks tells it apart.
+    """
+    script = max(letters, key=letters.get)
+    return "vietnamese" if script == "latin" and 20 * letters.get("vietnamese", 0) > letters["latin"] else script
+
+
 def measure(text: bytes, vocabulary: texts.WordTokens, is_byte: np.ndarray, bands: Mapping[str, Band]) -> tuple:
     """The values of MEASURES for one whole text."""
     words = text.split()
@@ -133,8 +183,9 @@ def measure(text: bytes, vocabulary: texts.WordTokens, is_byte: np.ndarray, band
     repeats = repeated_words(codes)
     base_failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * len(words)
 
-    letters = {script: int(bytes_found[lead].sum()) for script, lead in LEAD_BYTES.items()}
-    band = bands[script := max(letters, key=letters.get)]
+    letters = letters_by_script(text, bytes_found)
+    script = main_script(letters)
+    band = bands.get(script, WIDE_BAND)
     letters_per_token = byte_share = entropy = None
     fits = False
     if words:

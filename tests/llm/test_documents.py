@@ -235,6 +235,33 @@ def test_quality_rules_reject_junk_and_keep_prose(docs):
     assert [r["doc_id"] for r in quality_rules.quality_filter(frame).collect()] == [1]
 
 
+# Common words of one language for each script.
+CLEAN_WORDS = [
+    ("georgian", "ყველა ადამიანი იბადება თავისუფალი და თანასწორი თავისი ღირსებითა უფლებებით მათ მინიჭებული აქვთ გონება სინდისი ერთმანეთის მიმართ უნდა იქცეოდნენ ძმობის სულისკვეთებით"),
+    ("armenian", "Բոլոր մարդիկ ծնվում են ազատ ու հավասար իրենց արժանապատվությամբ և իրավունքներով Նրանք ունեն բանականություն խիղճ միմյանց պետք է եղբայրաբար վերաբերվեն"),
+    ("ethiopic", "የሰው ልጅ ሁሉ ሲወለድ ነጻና በክብርና በመብትም እኩልነት ያለው ነው የተፈጥሮ ማስተዋልና ሕሊና ስላለው አንዱ ሌላውን በወንድማማችነት መንፈስ መመልከት ይገባዋል"),
+    ("khmer", "មនុស្ស ទាំងអស់ កើតមក មានសេរីភាព និង សមភាព ក្នុង សេចក្តីថ្លៃថ្នូរ សិទ្ធិ មានវិចារណញ្ញាណ សតិសម្បជញ្ញៈ ហើយ ត្រូវប្រព្រឹត្ត ចំពោះគ្នា ទៅវិញទៅមក ដោយ ស្មារតី ភាតរភាព"),
+    ("burmese", "လူတိုင်းသည် တူညီ လွတ်လပ်သော ဂုဏ်သိက္ခာဖြင့် လည်းကောင်း တူညီလွတ်လပ်သော အခွင့်အရေးများဖြင့် မွေးဖွားလာသူများ ဖြစ်သည် ထိုသူတို့၌ ပိုင်းခြား ဝေဖန်တတ်သော ဉာဏ်နှင့် ကျင့်ဝတ် သိတတ်သော စိတ်တို့ ရှိကြ၍"),
+    ("vietnamese", "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm quyền lợi con tạo hoá ban cho lý trí lương tâm cần phải đối xử với nhau trong tình anh em"),
+    ("other", "ހުރިހާ އިންސާނުން ވެސް އުފަންވަނީ މިނިވަންކަމުގައި ހަމަހަމަ ޙައްޤުތަކަކާއެކު ކަރާމަތުގައި އެމީހުންނަށް ވިސްނުމާއި ހެޔޮބުއްދި ދެވިފައިވެއެވެ"),
+    ("other", "ⴰⵔ ⴷ ⵜⵜⵍⴰⵍⴰⵏ ⵎⵉⴷⴷⵏ ⴳⴰⵏ ⵉⵍⴻⵍⵍⵉⵜⵏ ⵎⴳⴰⴷⴷⴰⵏ ⵖ ⵡⴰⴷⴷⵓⵔ ⵉⵣⵔⴼⴰⵏ ⵢⵉⵍⵉ ⴰⴽⵯ ⴷⴰⵔⵙⵏ ⵓⵏⵍⵍⵉ ⴼⵔⴰⴽ ⵉⵇⵇⴰⵏ ⵜⵏ"),
+    ("other", "ᏂᎦᏓ ᎠᏂᏴᏫ ᏂᎨᎫᏓᎸᎾ ᎠᎴ ᎤᏂᏠᏱ ᎤᎾᏕᎿ ᏚᏳᎧᏛ ᎨᏒᎢ ᎨᏥᏁᎳ ᎤᎾᏓᏅᏖᏗ ᎠᎴ ᎤᏃᏟᏍᏗ"),
+    ("other", "ᠬᠦᠮᠦᠨ ᠪᠦᠷ ᠲᠥᠷᠥᠵᠦ ᠮᠡᠨᠳᠡᠯᠡᠬᠦ ᠡᠷᠬᠡ ᠴᠢᠯᠥᠭᠡ ᠲᠡᠢ ᠠᠳᠠᠯᠢᠬᠠᠨ ᠨᠡᠷ᠎ᠡ ᠲᠥᠷᠥ"),
+    ("other", "𞤋𞤲𞥆𞤢𞤥𞤢 𞤢𞥄𞤣𞤫𞥅𞤶𞤭 𞤬𞤮𞤬 𞤨𞤮𞤼𞤭 𞤲𞤣𞤭𞤥𞤯𞤭𞤣𞤭 𞤫 𞤶𞤭𞤦𞤭𞤲𞤢𞤲𞥆𞤣𞤫 𞤼𞤮 𞤦𞤢𞤲𞥆𞤺𞤫 𞤸𞤢𞤳𞥆𞤫𞥅𞤶𞤭"),
+    ("other", "ꊿ ꂷꃅꄿꐨ ꐥ ꌅꅍꂷ ꀋꁨ ꂛꊨꅫ ꃀꃅ ꐥꌐ ꊿ ꊇꉪꍆꌋꆀ ꁨꉌ ꑌꐥ ꄷꀋꁨ"),
+    ("other", "ߡߐ߱ ߓߍ߯ ߓߘߍ߬ ߢߊ߬ߣߊ߬ߡߊ ߟߋ߬ ߤߐ߬ߘߐ߬ߣߍ߲߫ ߞߊ߬ߟߊ߬ ߛߌ߰ߦߊ ߣߌ߫"),
+    ("other", "ܟܠ ܒܪܢܫܐ ܒܪܝܠܗ ܚܐܪܐ ܘܒܪܒܪܐ ܓܘ ܐܝܩܪܐ ܘܙܕܩܐ ܦܝܫܝܠܗܘܢ ܝܗܒܐ ܗܘܢܐ ܘܬܐܪܬܐ"),
+]
+
+
+@pytest.mark.parametrize("script, words", CLEAN_WORDS)
+def test_quality_rules_keep_clean_text_of_every_script(script, words):
+    vocabulary = quality_rules._vocabulary(texts.tokenizer_file(quality_rules.VOCABULARY))
+    text = " ".join(random.Random(1).choices(words.split(), k=120))
+    found = dict(zip(quality_rules.MEASURES.names, quality_rules.measure(text.encode(), *vocabulary, quality_rules.BANDS)))
+    assert (found["script"], found["kept"]) == (script, True)
+
+
 def test_classifier_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
