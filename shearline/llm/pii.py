@@ -5,12 +5,13 @@ Kinds found:
 * ``email``, ``ip`` (four parts up to 255), ``card`` (16 to 19 digits that pass the Luhn
   check) and ``phone`` (international, 8 to 15 digits).  Their form or checksum is proof
   enough: they are always reported, and context only raises their score.
-* ``iban``: an account number whose mod-97 checksum holds.
+* ``iban``: an account number of its country's length whose mod-97 checksum holds.
 * ``card`` of 13 to 15 digits: one in ten harmless numbers of that length passes the Luhn
   check, so these also need a context word close by to reach the reporting score.
 
 Matches of one kind are leftmost and don't overlap; a match that fails its check is dropped
-without a second try inside it.  Positions count code points and the end is exclusive.
+without a second try inside it.  Account numbers are the exception: what follows one may look
+like its next group, so each is also tried without its last groups.  Positions count code points and the end is exclusive.
 
 NULL is treated as the empty text, which has no spans.  Every pattern is scanned in time
 proportional to the text, also on very long runs of letters or digits.  Each row is judged
@@ -62,6 +63,31 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+# Characters of an account number by country; other countries' may have any length.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -97,6 +123,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, free))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    match = IBAN.search(text)
+    while match:
+        groups = match[0].split(" ")
+        # After a number that fails, the search goes on at its second group.
+        free = match.start() + len(groups[0])
+        for n in range(len(groups), 0, -1):
+            account = "".join(groups[:n])
+            length = IBAN_LENGTHS.get(account[:2], len(account))
+            if len(account) == length and 15 <= length <= 34 and mod_97(account):
+                free = match.start() + len(" ".join(groups[:n]))
+                yield match.start(), free
+                break
+        match = IBAN.search(text, free)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int, float]]:
     """(kind, start, end, score before context) of every confirmed span."""
     for start, end in _emails(text):
@@ -112,10 +154,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int, float]]:
     for match in PHONE.finditer(text):
         if 8 <= len(NOT_DIGIT.sub("", match[0])) <= 15:
             yield "phone", *match.span(), 0.7
-    for match in IBAN.finditer(text):
-        account = match[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod_97(account):
-            yield "iban", *match.span(), 0.8
+    for start, end in _ibans(text):
+        yield "iban", start, end, 0.8
 
 
 def find_spans(text: str) -> list[Span]:

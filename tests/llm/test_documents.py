@@ -150,6 +150,21 @@ def test_personal_data_spans():
     assert pii.find_spans("9" * 300_000 + "a" * 300_000 + "@" + ".1" * 3) == []
 
 
+# The account numbers are made up for the test.
+@pytest.mark.parametrize(
+    "text, accounts",
+    [
+        ("ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", ["ES91 2100 0418 4502 0005 1332"]),
+        ("AT611904300234573201 2024 1234 END", ["AT611904300234573201"]),
+        ("BE68 5390 0754 7034 ES91 2100 0418 4502 0005 1332", ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"]),
+        ("AB12 3456 7890 ES91 2100 0418 4502 0005 1332 EUR", ["ES91 2100 0418 4502 0005 1332"]),
+        ("ES92 2100 0418 4502 0005 1332 BIC", []),
+    ],
+)
+def test_account_numbers_end_before_the_next_word(text, accounts):
+    assert [text[s.start : s.end] for s in pii.find_spans(text) if s.kind == "iban"] == accounts
+
+
 def test_redaction_updates_text_and_length(spark):
     rows = [(1, "write to x@y.example now", "en", "s", 24), (2, None, None, None, None)]
     found = pii.redact_pii(spark.createDataFrame(rows, SCHEMA), length="n_chars").orderBy("doc_id").collect()
