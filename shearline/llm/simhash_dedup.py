@@ -60,14 +60,13 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, key: str, text: str, shingle_words: int) -> DataFrame:
-    """``(key, fingerprint)`` with the fingerprint as a signed long."""
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = StructType([docs.schema["key"], StructField("fingerprint", LongType())])
+def fingerprints(docs: DataFrame, kept: list[str], text: str, shingle_words: int, name: str = "fingerprint") -> DataFrame:
+    """The columns ``kept`` of ``docs`` and the fingerprint as a signed long."""
+    schema = StructType([*(docs.schema[c] for c in kept), StructField(name, LongType())])
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = [simhash(t, shingle_words) for t in texts.utf8(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.int64())], names=schema.names)
+        found = [simhash(t, shingle_words) for t in texts.utf8(batch.column(text))]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.int64())], names=schema.names)
 
     return texts.map_batches(docs, convert, schema)
 
@@ -162,6 +161,26 @@ def _verified(probes: DataFrame, entries: DataFrame, max_bits: int) -> DataFrame
     return matched.select(F.col("probe").alias("a"), F.col("fp").alias("b")).distinct()
 
 
+def _components(docs: DataFrame, key: str, text: str, shingle_words: int, max_bits: int, **search) -> DataFrame:
+    """``(key, fingerprint, lowest)``, one row for each row of ``docs``.
+
+    ``lowest`` holds the smallest key ``first`` of the row's component and, of the fingerprints
+    that this key has there, the smallest ``fp``.  It is NULL for a row that is like no other.
+    """
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    marked = materialise(fingerprints(named, ["key"], "text", shingle_words), "fingerprints")
+    first = marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("key").alias("first"), F.count("*").alias("copies"))
+    first = materialise(first, "distinct_fingerprints")
+    grouped = connected_components(links(first.select("fp"), max_bits, **search))
+    # The smallest key of each component, then of each fingerprint in it.
+    joined = first.join(grouped, first["fp"] == grouped["vertex"])
+    named_first = F.when(F.col("first").isNotNull(), F.struct("first", "fp"))
+    lowest = joined.groupBy("component").agg(F.min(named_first).alias("lowest"))
+    linked = joined.join(lowest, "component").select("fp", "lowest")
+    groups = linked.union(first.join(linked, "fp", "left_anti").filter("copies > 1").select("fp", named_first))
+    return marked.join(groups, marked["fingerprint"] == groups["fp"], "left").select("key", "fingerprint", "lowest")
+
+
 def near_duplicates(
     docs: DataFrame,
     key: str = "doc_id",
@@ -176,35 +195,40 @@ def near_duplicates(
     key that is reachable over links, the row's own included.  Rows with a NULL key keep it
     and take part by their text.
     """
-    marked = materialise(fingerprints(docs, key, text, shingle_words), "fingerprints")
-    first = marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-    first = materialise(first, "distinct_fingerprints")
-    grouped = connected_components(links(first.select("fp"), max_bits, **search))
-    # The smallest key of each component, then of each fingerprint in it.
-    joined = first.join(grouped, first["fp"] == grouped["vertex"])
-    lowest = joined.groupBy("component").agg(F.min("first").alias("lowest"))
-    linked = joined.join(lowest, "component").select("fp", "lowest")
-    groups = linked.union(first.join(linked, "fp", "left_anti").filter("copies > 1").select("fp", "first"))
-    return marked.join(groups, marked["fingerprint"] == groups["fp"], "left").select(
+    return _components(docs, key, text, shingle_words, max_bits, **search).select(
         F.col("key").alias(key),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.coalesce("lowest", "key").alias("component_id"),
+        F.coalesce("lowest.first", "key").alias("component_id"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = 4,
+    max_bits: int = 4,
+    **search,
+) -> DataFrame:
     """``docs`` with one document of each component: that of the smallest key.
 
-    Of rows that repeat this key one is kept.  Rows with a NULL key have no name to tell
-    them apart by and stay, all of them.
+    Where several rows of a component have this key, the one with the smallest fingerprint is
+    kept; a key may stand in several components and then stays once for each.  Rows with a
+    NULL key have no name to tell them apart by and stay, all of them.
     """
-    found = near_duplicates(docs.filter(F.col(key).isNotNull()), key, **options)
-    stays = (F.col(key) == F.col("component_id")).alias("stays")
-    rows = materialise(found.groupBy(key, stays).count(), "near_duplicates")
-    leaving = rows.filter("NOT stays OR count > 1").select(key)
+    found = _components(docs.filter(F.col(key).isNotNull()), key, text, shingle_words, max_bits, **search)
+    own = F.struct(F.col("key").alias("first"), F.col("fingerprint").alias("fp"))
+    # The fingerprint of a row that stays, NULL for one that leaves.
+    staying = F.when(F.coalesce("lowest", own) == own, F.col("fingerprint")).alias("_staying")
+    rows = materialise(found.groupBy(F.col("key").alias(key), staying).count(), "near_duplicates")
+    leaving = rows.filter("_staying IS NULL OR count > 1").select(key)
     apart, maybe = texts.split_by_keys(docs, key, leaving)
     kept = apart.unionByName(maybe.join(leaving, key, "left_anti"))
-    repeated = rows.filter("stays AND count > 1").select(key)
-    if not repeated.isEmpty():
-        kept = kept.unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key]))
+    # Keys of which some rows stay and others leave: their rows are told apart by fingerprint.
+    mixed = materialise(rows.filter("_staying IS NOT NULL").join(leaving, key, "left_semi").select(key, "_staying"), "mixed_keys")
+    if not mixed.isEmpty():
+        candidates = docs.join(mixed, key, "left_semi")
+        marked = fingerprints(candidates, docs.columns, text, shingle_words, "_staying")
+        chosen = [key, "_staying"]
+        kept = kept.unionByName(marked.join(mixed, chosen, "left_semi").dropDuplicates(chosen).drop("_staying"))
     return kept.select(docs.columns)

@@ -105,6 +105,14 @@ def test_one_document_of_each_group_stays(docs, by_id):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(expected)
 
 
+def test_each_group_keeps_one_document_when_keys_repeat(spark):
+    first, second, third = prose(1, 80), prose(2, 80), prose(3, 80)
+    # Key 2 stands for the second text's group and the third's, and is a copy in the first's.
+    rows = [(1, first), (2, first), (2, second), (2, second), (3, second), (2, third), (4, third), (5, prose(4, 80))]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, first), (2, second), (2, third), (5, prose(4, 80))])
+
+
 def test_repeated_passages_match_brute_force(docs, by_id):
     words = {key: text.encode().split() for key, text in by_id.items()}
     seen = Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
