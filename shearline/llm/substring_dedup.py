@@ -19,9 +19,9 @@ whole corpus, which confirms exactly the repeated ones, and overlapping windows
 maximal repeats when their words are removed.  A passage with very many copies is counted before
 it is shuffled, and only its counts are gathered.
 
-Windows are told apart by 64-bit hashes of their words.  NULL and texts without words have no
-windows and come back empty.  The documents' keys should be unique: rows that repeat a key get the
-passages of all of them removed.
+Windows are told apart by 64-bit hashes of their words, and rows by 64-bit hashes of their key and
+text, so keys may be NULL or repeat.  NULL and texts without words have no windows and come back
+empty.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -145,14 +145,19 @@ def _hits(hashes: np.ndarray, index: np.ndarray) -> np.ndarray:
     return found
 
 
+def row_identity(key: str, text: str) -> Column:
+    """A hash that only rows with the same key, or none, and the same text share."""
+    return F.xxhash64(key, text)
+
+
 def candidate_windows(docs: DataFrame, key: str, text: str, window: int) -> DataFrame:
-    """``(hash, key, start)`` of every window that holds an anchor hit."""
+    """``(hash, row, start)`` of every window that holds an anchor hit."""
     block = (window + 1) // 2
     shared = docs.sparkSession.sparkContext.broadcast(anchor_filter(docs, text, block))
-    schema = StructType([StructField("hash", LongType()), StructField("key", docs.schema[key].dataType), StructField("start", IntegerType())])
+    schema = StructType([StructField("hash", LongType()), StructField("row", LongType()), StructField("start", IntegerType())])
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for found in _documents(texts.utf8(batch.column(text))):
+        for found in _documents(texts.utf8(batch.column("text"))):
             probes = rolling(found.words, block)
             own = found.position[: len(probes)] % block == 0
             hit = _hits(np.where(own, _as_repeated(probes), probes), shared.value)
@@ -162,17 +167,18 @@ def candidate_windows(docs: DataFrame, key: str, text: str, window: int) -> Data
             inside = before[window - block + 1 :][: len(windows)] - before[: len(windows)]
             at = np.flatnonzero((inside > 0) & (found.left[: len(windows)] >= window))
             rows = pa.array(found.rows[found.document[at]], pa.int64())
-            columns = [pa.array(windows[at].view(np.int64)), batch.column(key).take(rows), pa.array(found.position[at], pa.int32())]
+            columns = [pa.array(windows[at].view(np.int64)), batch.column("row").take(rows), pa.array(found.position[at], pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return texts.map_batches(docs.select(key, text), convert, schema)
+    rows = docs.select(row_identity(key, text).alias("row"), F.col(text).alias("text"))
+    return texts.map_batches(rows, convert, schema)
 
 
 def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
-    """``(key, starts)``: where windows begin that occur more than once, for documents that have any."""
+    """``(row, starts)``: where windows begin that occur more than once, for rows that have any."""
     candidates = materialise(candidate_windows(docs, key, text, window), "windows")
     repeated = candidates.groupBy("hash").count().filter("count > 1").select("hash")
-    return candidates.join(repeated, "hash").groupBy("key").agg(F.collect_list("start").alias("starts"))
+    return candidates.join(repeated, "hash").groupBy("row").agg(F.collect_set("start").alias("starts"))
 
 
 def _kept(value: bytes, starts: np.ndarray, window: int) -> tuple[int, int, bytes]:
@@ -192,10 +198,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     """``(key, n_words, n_removed, text)``: each document without repeated passages.
 
     The words that are kept are joined by single blanks.  Only texts that may have repeats are
-    shuffled to meet them: documents are told apart by a bit map of fixed size over their keys.
+    shuffled to meet them: those rows are found by a bit map of fixed size over their hashes.
     """
     found = materialise(repeated_windows(docs, key, text, window), "repeats")
-    mark = F.pmod(F.xxhash64("key"), F.lit(MARK_BITS))
+    mark = F.pmod("row", F.lit(MARK_BITS))
     # Spark's bit maps count from 1.
     parts = found.select((mark + 1).alias("m")).groupBy(F.bitmap_bucket_number("m").alias("part"))
     marked = np.zeros((MARK_BITS // 32768, 4096), dtype=np.uint8)
@@ -203,7 +209,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         marked[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(marked.reshape(-1), bitorder="little"))
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("mark", mark)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), row_identity(key, text).alias("row"))
 
     counts = [StructField("n_words", LongType()), StructField("n_removed", LongType())]
     schema = StructType([docs.schema[key], *counts, StructField("text", StringType())])
@@ -215,7 +221,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         return pa.RecordBatch.from_arrays([batch.column("key"), *arrays], names=schema.names)
 
     def is_marked(batch: pa.RecordBatch) -> np.ndarray:
-        return shared.value[batch.column("mark").to_numpy()] == 1
+        return shared.value[batch.column("row").to_numpy() % MARK_BITS] == 1
 
     def without_repeats(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         batch = batch.filter(pa.array(~is_marked(batch)))
@@ -228,5 +234,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         sizes = np.array([size or 0 for size in pc.list_value_length(batch.column("starts")).to_pylist()], dtype=np.int64)
         yield cut(batch, np.split(batch.column("starts").flatten().to_numpy(), np.cumsum(sizes)[:-1]))
 
-    joined = texts.map_batches(rows, marked_only, rows.schema).join(found, "key", "left")
+    joined = texts.map_batches(rows, marked_only, rows.schema).join(found, "row", "left")
     return texts.map_batches(rows, without_repeats, schema).union(texts.map_batches(joined, with_repeats, schema))

@@ -125,6 +125,13 @@ def test_repeated_passages_match_brute_force(docs, by_id):
         assert (row["n_words"], row["n_removed"], row["text"]) == (len(own), len(covered), kept)
 
 
+def test_repeated_passages_of_rows_without_a_key_of_their_own(spark):
+    shared, clean = prose(99, 40), prose(5, 90)
+    rows = [(None, f"{shared} one"), (None, f"two {shared}"), (7, f"three {shared}"), (7, clean)]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["text"]) for r in found} == {(None, "one"), (None, "two"), (7, "three"), (7, clean)}
+
+
 def test_fingerprints_of_texts_and_of_edited_texts(docs, by_id):
     rows = {r["doc_id"]: r for r in fingerprints.fingerprint_report(docs).collect()}
     order = sorted(by_id, reverse=True)
