@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shearline.llm import (
     fingerprints,
+    line_dedup,
     mixing,
     packing,
     pii,
@@ -97,3 +98,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that are left when passages of 35 repeated words are removed."""
     kept = substring_dedup.remove_repeats(table(spark, tables_dir, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shared_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document that are left when lines of five or more documents are dropped."""
+    kept = line_dedup.drop_shared_lines(table(spark, tables_dir, "documents"), min_chars=40, min_docs=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
