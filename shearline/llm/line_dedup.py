@@ -103,4 +103,6 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=schema.names)
 
     whole, touched = texts.split_by_keys(_rows(docs, key, text), "row", found)
-    return texts.map_batches(whole, convert, schema).union(texts.map_batches(touched.join(found, "row", "left"), convert, schema))
+    # The lists of dropped lines grow with the corpus, so they are joined alike at every size.
+    cut = touched.join(found.hint("merge"), "row", "left")
+    return texts.map_batches(whole, convert, schema).union(texts.map_batches(cut, convert, schema))
