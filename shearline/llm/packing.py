@@ -23,7 +23,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -63,26 +63,30 @@ def word_tokens(path: str) -> texts.WordTokens:
     cut = regex.compile(PARTS).findall
     part_ids: dict[str, array] = {}
 
-    def encode_usual(word: str) -> list[int]:
-        ids = []
-        for part in cut(word):
-            known = part_ids.get(part)
-            if known is None:
-                if len(part_ids) >= 200_000:
-                    part_ids.clear()
-                known = part_ids[part] = array("I", [t.id for t in tokenizer.model.tokenize(part.translate(as_bytes))])
-            ids.extend(known)
-        return ids
-
-    def encode(words: list[bytes]) -> list[list[int]]:
-        found = []
-        for word in (word.decode("utf-8", "replace") for word in words):
-            lower = word.lower()
-            if lower.isprintable() and max(lower) < FIRST_UNUSUAL and "<|" not in lower:
-                found.append(encode_usual(lower))
-            else:
-                found.append(tokenizer.encode(word, add_special_tokens=False).ids)
-        return found
+    merge = tokenizer.model.tokenize
+
+    def encode_part(part: str) -> Sequence[int]:
+        known = part_ids.get(part)
+        if known is None:
+            if len(part_ids) >= 200_000:
+                part_ids.clear()
+            written = part if part.isascii() else part.translate(as_bytes)
+            known = part_ids[part] = array("I", [token.id for token in merge(written)])
+        return known
+
+    def encode_word(word: str) -> Sequence[int]:
+        lower = word.lower()
+        if not (lower.isprintable() and max(lower) < FIRST_UNUSUAL and "<|" not in lower):
+            return tokenizer.encode(word, add_special_tokens=False).ids
+        parts = cut(lower)
+        return encode_part(parts[0]) if len(parts) == 1 else [i for part in parts for i in encode_part(part)]
+
+    def encode(words: list[bytes]) -> list[Sequence[int]]:
+        # A word of A-Z alone is one part.
+        return [
+            encode_part(word.lower().decode()) if word.isalpha() else encode_word(word.decode("utf-8", "replace"))
+            for word in words
+        ]
 
     return texts.WordTokens(encode)
 
@@ -113,7 +117,7 @@ def token_pieces(
         columns = [pa.array(c, t) for c, t in zip(list(zip(*pieces)) or [[]] * (4 + with_ids), types)]
         yield pa.RecordBatch.from_arrays([batch.column(key).take(pa.array(rows, pa.int64())), *columns], names=schema.names)
 
-    return texts.map_batches(docs.select(key, text), convert, schema)
+    return texts.map_batches(docs.select(key, text), convert, schema, tokenises=True)
 
 
 class Run(NamedTuple):

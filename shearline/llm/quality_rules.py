@@ -26,6 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from shearline.llm import texts
@@ -217,11 +218,15 @@ def measure(text: bytes, vocabulary: texts.WordTokens, is_byte: np.ndarray, band
 
 
 def quality_measures(
-    docs: DataFrame, text: str = "text", bands: Mapping[str, Band] = BANDS, vocabulary_file: str | None = None
+    docs: DataFrame,
+    text: str = "text",
+    bands: Mapping[str, Band] = BANDS,
+    vocabulary_file: str | None = None,
+    into: str = "quality",
 ) -> DataFrame:
-    """All columns of ``docs`` followed by one column ``quality``, a struct of MEASURES."""
+    """All columns of ``docs`` followed by the column ``into``, a struct of MEASURES, in place of any such column."""
     path = vocabulary_file or texts.tokenizer_file(VOCABULARY)
-    schema = StructType([*(f for f in docs.schema if f.name != "quality"), StructField("quality", MEASURES)])
+    schema = StructType([*(f for f in docs.schema if f.name != into), StructField(into, MEASURES)])
     kept = [f.name for f in schema][:-1]
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -231,11 +236,12 @@ def quality_measures(
         types = {"string": pa.string(), "long": pa.int64(), "bigint": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
         fields = [pa.array(c, type=types[f.dataType.simpleString()]) for c, f in zip(columns, MEASURES)]
         measures = pa.StructArray.from_arrays(fields, names=MEASURES.names)
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), measures], names=[*kept, "quality"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), measures], names=[*kept, into])
 
-    return texts.map_batches(docs, convert, schema)
+    return texts.map_batches(docs, convert, schema, tokenises=True)
 
 
 def quality_filter(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows of ``docs``, unchanged, that pass the base rule and the band of their script."""
-    return quality_measures(docs, text, **options).filter("quality.kept").select(docs.columns)
+    into = texts.unused_name(docs, "quality")
+    return quality_measures(docs, text, into=into, **options).filter(F.col(into)["kept"]).select(docs.columns)

@@ -53,14 +53,30 @@ def n_characters(text: bytes) -> int:
     return len(text.translate(None, CONTINUATION))
 
 
-def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType) -> DataFrame:
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def map_batches(
+    df: DataFrame,
+    convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType,
+    tokenises: bool = False,
+) -> DataFrame:
     """Apply ``convert`` to the Arrow batches of ``df``; it yields batches of ``schema``.
 
     Batches come in parts of ``ROWS_TOGETHER`` rows, as Python's form of a text takes several
-    times its size.
+    times its size.  Unless ``convert`` tokenises, it has no use for the vocabulary that an
+    earlier stage left in the Python worker, so that memory is freed first.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not tokenises:
+            loaded.cache_clear()
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_TOGETHER):
                 yield from convert(batch.slice(first, ROWS_TOGETHER))
@@ -81,13 +97,14 @@ def split_by_keys(docs: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame
     for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("m")).alias("bits")).collect():
         marked[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(marked.reshape(-1), bitorder="little"))
-    rows = docs.withColumn("_mark", mark)
+    name = unused_name(docs, "_mark")
+    rows = docs.withColumn(name, mark)
 
     def select(wanted: int) -> DataFrame:
         def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield batch.filter(pa.array(shared.value[batch.column("_mark").to_numpy()] == wanted))
+            yield batch.filter(pa.array(shared.value[batch.column(name).to_numpy()] == wanted))
 
-        return map_batches(rows, convert, rows.schema).drop("_mark")
+        return map_batches(rows, convert, rows.schema).drop(name)
 
     return select(0), select(1)
 
@@ -96,22 +113,25 @@ class WordTokens:
     """Token ids of words, each encoded once and then looked up.
 
     ``encode`` turns a list of new words into a list of id lists.  Words are numbered by
-    codes; a code is good until the next call of ``codes``, which starts afresh once
+    codes; a code is good until the next call of ``codes``, which forgets the older half once
     ``limit`` words are known and so bounds the memory.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
-        self._forget()
-
-    def _forget(self) -> None:
         self._code: dict[bytes, int] = {}
         self._ids, self._ends = array("I"), array("q", [0])
 
+    def _forget_older_half(self) -> None:
+        half = len(self._code) // 2
+        start = self._ends[half]
+        self._code = {word: code - half for word, code in self._code.items() if code >= half}
+        self._ids, self._ends = self._ids[start:], array("q", [end - start for end in self._ends[half:]])
+
     def codes(self, words: list[bytes]) -> np.ndarray:
         """The code of each word."""
         if len(self._code) >= self.limit:
-            self._forget()
+            self._forget_older_half()
         codes = np.fromiter(map(self._code.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         unknown = np.flatnonzero(codes < 0).tolist()
         if unknown:

@@ -100,4 +100,4 @@ def section_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", voc
         arrays = [pa.array(numbers, pa.int32()), *(pa.array(column, pa.int64()) for column in columns)]
         yield pa.RecordBatch.from_arrays([batch.column(key).take(pa.array(rows)), *arrays], names=schema.names)
 
-    return texts.map_batches(docs.select(key, text), convert, schema)
+    return texts.map_batches(docs.select(key, text), convert, schema, tokenises=True)
