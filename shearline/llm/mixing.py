@@ -3,12 +3,15 @@
 ``source_targets`` sums the words of each source and derives how many words the mix should
 take from it; target over size is the source's repetition rate.  ``mix`` then emits every
 document floor(rate) times and once more with a probability equal to the remaining fraction.
-The draw compares a hash of the document's key and the seed with the fraction, so reruns and
-recomputed tasks agree and documents are drawn independently of how they are partitioned.
-
-Only one row per source is ever gathered; a source that holds a third of all rows is summed
-before the shuffle and is never moved to one task.  A NULL source is a source of its own, a
-NULL text has no words, and an empty table gives empty results.
+Each document draws a number by a hash of its key and the seed, so reruns and recomputed tasks
+agree.  Where documents are few or their sizes differ much, taking all draws below the fraction
+could miss the target by far.  The words of each source are therefore summed by draw, and the
+limit is set where the documents below it come closest to the target.
+
+Only sums per source and interval of draws are ever gathered; a source that holds a third of
+all rows is summed before the shuffle and is never moved to one task.  A NULL source is a source
+of its own, a NULL text has no words, documents with equal keys are taken together, and an empty
+table gives empty results.
 """
 
 from __future__ import annotations
@@ -20,9 +23,26 @@ from shearline.llm import texts
 from shearline.operators.common import bounded_broadcast
 
 
-def source_sizes(docs: DataFrame, source: str = "source", text: str = "text") -> DataFrame:
-    """``(source, source_size)``: words in all texts of each source."""
-    return docs.groupBy(F.col(source).alias("source")).agg(F.sum(texts.word_count(F.col(text))).alias("source_size"))
+# Intervals of equal length into which the draws fall.
+INTERVALS = 1024
+
+
+def _interval(key: Column, seed: int) -> Column:
+    """The interval, from 0, of a number drawn by a hash of the key."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 54)
+
+
+def source_sizes(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", seed: int = 17) -> DataFrame:
+    """``(source, source_size, below)``: words in all texts of each source, and by draw.
+
+    ``below`` lists ``(words, intervals)``: the words of the documents that drew one of the
+    first intervals.
+    """
+    drawn = docs.groupBy(F.col(source).alias("source"), _interval(F.col(key), seed).alias("interval"))
+    sums = drawn.agg(F.sum(texts.word_count(F.col(text))).alias("words"))
+    running = F.sum("words").over(Window.partitionBy("source").orderBy("interval"))
+    sums = sums.withColumn("below", F.struct(running.alias("words"), (F.col("interval") + 1).alias("intervals")))
+    return sums.groupBy("source").agg(F.sum("words").alias("source_size"), F.collect_list("below").alias("below"))
 
 
 def cyclic_weights(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
@@ -54,18 +74,23 @@ def source_targets(weighted: DataFrame, budget: float = 1.5, max_repeats: int =
     return full.withColumn("target", F.coalesce(target, F.col("_limit").cast("double"))).drop("_limit", "_level")
 
 
-def _draw(key: Column, seed: int) -> Column:
-    """A number from 0 up to 1, from a hash of the key."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
-
-
 def copies(docs: DataFrame, targets: DataFrame, key: str = "doc_id", source: str = "source", seed: int = 17) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each document."""
+    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each document.
+
+    These replace columns of the same names.  ``seed`` is the one that ``source_sizes`` used.
+    """
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    of_source = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    joined = docs.join(bounded_broadcast(of_source), F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
-    extra = (_draw(F.col(key), seed) < rate - F.floor(rate)).cast("long")
-    return joined.withColumn("copies", F.floor(rate) + extra)
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    none = F.array(F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("intervals")))
+    # How far the words below each limit are from those wanted; the nearest limit counts.
+    misses = F.transform(F.concat(none, "below"), lambda b: F.struct(F.abs(b["words"] - wanted), b["intervals"].alias("limit")))
+    of_source = targets.withColumn("rate", rate).select(
+        F.col("source").alias("_source"), "source_size", "target", F.floor("rate").alias("_whole"), F.array_min(misses)["limit"].alias("_limit")
+    )
+    docs = docs.drop("source_size", "target", "copies")
+    joined = docs.join(bounded_broadcast(of_source), F.col(source).eqNullSafe(F.col("_source")))
+    extra = (_interval(F.col(key), seed) < F.col("_limit")).cast("long")
+    return joined.withColumn("copies", F.col("_whole") + extra).drop("_source", "_whole", "_limit")
 
 
 def mix(docs: DataFrame, targets: DataFrame, key: str = "doc_id", source: str = "source", seed: int = 17) -> DataFrame:
@@ -78,7 +103,7 @@ def mix(docs: DataFrame, targets: DataFrame, key: str = "doc_id", source: str =
 
 def mixed_sizes(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """Per document of the mix: its words, those of its source, the source's target and the words taken."""
-    targets = source_targets(cyclic_weights(source_sizes(docs, source, text)))
+    targets = source_targets(cyclic_weights(source_sizes(docs, source, text, key)))
     sized = docs.select(key, F.col(source).alias("_of"), texts.word_count(F.col(text)).alias("size"))
     return copies(sized, targets, key, "_of").select(
         key, "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")

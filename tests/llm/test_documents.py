@@ -201,7 +201,23 @@ def test_mix_meets_targets(spark):
     for row in mixing.mix(docs, targets).collect():
         taken[row["source"]] += len(row["text"].split())
     for row in sources:
-        assert taken[row["source"]] == pytest.approx(row["target"], rel=0.1)
+        assert taken[row["source"]] == pytest.approx(row["target"], rel=0.01)
+
+
+def test_mix_of_few_uneven_documents_comes_near_its_targets(spark):
+    rng = random.Random(5)
+    rows = [(i, "w " * int(rng.paretovariate(0.8) * 20), "en", f"s{i % 6}", 0) for i in range(150)]
+    largest = Counter()
+    for _, text, _, source, _ in rows:
+        largest[source] = max(largest[source], len(text.split()))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    taken, targets = Counter(), {}
+    for row in mixing.mixed_sizes(docs).join(docs.select("doc_id", "source"), "doc_id").collect():
+        taken[row["source"]] += row["taken"]
+        targets[row["source"]] = row["target"]
+        assert row["taken"] <= 2 * row["size"]
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= max(0.05 * target, largest[source])
 
 
 def test_packing_round_trip(docs, by_id):
