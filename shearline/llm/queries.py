@@ -57,7 +57,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     measured = quality_rules.quality_measures(table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return measured.select("doc_id", "quality.*")
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    others = [name for name in quality_rules.MEASURES.names if name not in first]
+    return measured.select("doc_id", *(f"quality.{name}" for name in first + others))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,5 +75,5 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     found = expressions.join(bounded_broadcast(rules), "prefix").filter(fits)
     order = F.struct(F.length("rule"), F.col("rule_verdict") == "block", "rule")
     best = found.groupBy("host", "path").agg(F.max_by(F.struct("rule", "rule_verdict"), order).alias("best"))
-    verdict = F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict")
-    return judged.join(best, ["host", "path"], "left").select(*judged.columns, F.col("best.rule").alias("rule"), verdict)
+    verdict = F.coalesce(best["best"]["rule_verdict"], F.lit(default)).alias("verdict")
+    return judged.join(best, ["host", "path"], "left").select(*(judged[c] for c in judged.columns), best["best"]["rule"].alias("rule"), verdict)
