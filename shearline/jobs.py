@@ -556,12 +556,12 @@ def neighborhood_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def birthday_visit_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per customer; the rates over all customers together are logged."""
+    """Per customer; the rates over all customers together are logged as a warning, which shows by default."""
     current = dimension.customer_snapshot(customers(spark, tables_dir))
     uplift = customer_base.birthday_visit_uplift(_unnumbered(spark, tables_dir), current, report_day(spark))
     uplift = materialise(uplift, "birthday-uplift")
     overall = customer_base.overall_birthday_rates(uplift).first()
-    LOGGER.info("visits a month: %s in birthday months, %s in others", overall["birthday_rate"], overall["other_rate"])
+    LOGGER.warning("visits a month: %s in birthday months, %s in others", overall["birthday_rate"], overall["other_rate"])
     return uplift
 
 

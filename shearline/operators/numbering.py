@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shearline.operators.common import UNKNOWN_SIZE, estimated_bytes
@@ -87,3 +87,38 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, partitions: i
         name, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1))
     )
     return expanded.select(*columns, name)
+
+
+def number_rows_on_read(df: DataFrame, order_by: Sequence[str], name: str, coarse: Column, fine: Column) -> DataFrame:
+    """Number rows like ``number_rows``, but in a plan that writes nothing and runs when it is read.
+
+    For views, whose numbers must follow the rows of the tables below them.  ``coarse`` and
+    ``fine`` cut the order into groups, such as days and the phones of an instant: neither may
+    fall as rows follow ``order_by``, NULL coming last.  Rows are numbered within their group
+    and moved on by the sizes of the groups before it, so only one row per coarse group ever
+    meets in one task.
+    """
+    columns = df.columns
+
+    def last_if_null(c: Column) -> Column:
+        return F.struct(c.isNull(), c)
+
+    # Structs compare NULL fields as equal, so rows without a time find their group too.
+    folded = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    folded = folded.withColumns({"_coarse": last_if_null(coarse), "_fine": fine})
+    sizes = folded.groupBy("_coarse", "_fine").agg(F.sum("_copies").alias("_size"))
+
+    def before(size: str, window: Window) -> Column:
+        return F.coalesce(F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    coarse_sizes = sizes.groupBy("_coarse").agg(F.sum("_size").alias("_size"))
+    coarse_starts = coarse_sizes.select("_coarse", before("_size", Window.orderBy("_coarse")).alias("_before_coarse"))
+    starts = sizes.withColumn("_before_fine", before("_size", Window.partitionBy("_coarse").orderBy("_fine")))
+    starts = starts.join(coarse_starts, "_coarse").select(
+        "_coarse", "_fine", (F.col("_before_coarse") + F.col("_before_fine")).alias("_start")
+    )
+    keys = [F.col(c).asc_nulls_last() for c in [*order_by, *(c for c in columns if c not in order_by)]]
+    within = before("_copies", Window.partitionBy("_coarse", "_fine").orderBy(*keys))
+    first = folded.withColumn("_within", within).join(starts, ["_coarse", "_fine"])
+    number = F.sequence(F.col("_start") + F.col("_within") + 1, F.col("_start") + F.col("_within") + F.col("_copies"))
+    return first.select(*columns, F.explode(number).alias(name))

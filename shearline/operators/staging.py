@@ -21,7 +21,7 @@ from shearline.functions import (
     whole_number,
 )
 from shearline.operators.common import bounded_broadcast
-from shearline.operators.numbering import number_rows
+from shearline.operators.numbering import number_rows, number_rows_on_read
 
 
 
@@ -107,6 +107,16 @@ def price_sales(raw_visits: DataFrame, prices: DataFrame, numbered: bool = True)
     return _numbered(priced, numbered)
 
 
+def live_sales(raw_visits: DataFrame, prices: DataFrame) -> DataFrame:
+    """The rows of ``price_sales`` as a plan for a view: ids are worked out when it is read."""
+    # All sales of an instant may be many (those without a time, above all), so they are
+    # divided by the first digits of their phones.
+    phones = F.left("customer_id", F.lit(7))
+    moment = F.struct(F.col("sold_at"), F.struct(phones.isNull(), phones))
+    priced = price_sales(raw_visits, prices, numbered=False)
+    return number_rows_on_read(priced, SALE_ORDER, "sale_id", F.to_date("sold_at"), moment).select(*SALE_COLUMNS)
+
+
 def latest_price_per_service(prices: DataFrame) -> DataFrame:
     """One price row per service key: latest creation date, then highest price (NULL last)."""
     best = F.max(

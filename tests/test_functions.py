@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shearline.functions import parse
 from shearline.functions import (
     age_band,
     daypart,
@@ -125,3 +126,9 @@ def test_round_half_up_div_is_exact(spark):
     df = spark.createDataFrame([(125, 1000), (-125, 1000), (2, 3), (1, 0), (16051, 7)], "n long, d long")
     got = [r[0] for r in df.select(round_half_up_div(F.col("n"), F.col("d"))).collect()]
     assert got == [0, 0, 1, None, 2293]
+
+
+def test_texts_with_a_final_line_break_are_unreadable(spark):
+    row = spark.createDataFrame([("35.00\n", "14/1/2026\n", "14/1/2026 10:00:00\n")], "n string, d string, t string")
+    cells = [parse.money(F.col("n")), parse.whole_number(F.col("n")), parse.lenient_date(F.col("d")), parse.sale_time_or_null(F.col("t"))]
+    assert list(row.select(*[c.alias(str(i)) for i, c in enumerate(cells)]).first()) == [None] * 4
