@@ -16,26 +16,30 @@ from pyspark.sql import functions as F
 from shearline.operators import (
     approx,
     baskets,
+    change_points,
     customer_base,
     demand,
     history,
+    influence,
     legacy,
     marts,
     models,
     quality,
     referrals,
     report,
+    retention,
     segments,
+    sequences,
     staging,
     visits,
 )
 from shearline.operators.common import materialise
+from shearline.plans import customer_history, refresh, store
 from shearline.plans import customers as dimension
-from shearline.plans import refresh, store
 from shearline.session import new_run_dir
 from shearline.sources import csv_records, tables
 from shearline.sources import export_changes as exports
-from shearline.streaming import incremental, sales_stream
+from shearline.streaming import incremental, lapse_alerts, sales_stream
 
 LOGGER = logging.getLogger(__name__)
 AS_OF_CONF = "shearline.as_of"
@@ -444,8 +448,10 @@ def mapped_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored tables and daily jobs
 
 DEFAULT_INSIGHT_CONF = "shearline.insight"
-# Text logged when no tip was written for the day (the report's own fallback wording).
-FALLBACK_INSIGHT = "Sem análise disponível hoje."
+# Text logged when no tip was written for the day.
+FALLBACK_INSIGHT = "Nenhuma dica foi escrita para este dia."
+# Text that stands for the tip while a message is only being laid out.
+PLACEHOLDER_INSIGHT = "Teste"
 
 
 def insight_text(spark: SparkSession) -> str:
@@ -567,3 +573,35 @@ def birthday_visit_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_changes(tables.sheet_lines(spark, tables_dir))
+
+
+def customer_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = tables.sheet_lines(spark, tables_dir)
+    return customer_history.merge_customer_history(spark, new_run_dir(spark, "customer_history"), lines)
+
+
+def retention_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = staging.parse_sales(tables.visits(spark, tables_dir))
+    return retention.retention_survival(parsed, report_day(spark))
+
+
+def service_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.service_sequences(_unnumbered(spark, tables_dir))
+
+
+def revenue_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_points.revenue_change_points(shared_sales(spark, tables_dir), report_day(spark))
+
+
+def stream_lapse_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lapse_alerts.stream_lapse_alerts(spark, tables.table_path(tables_dir, "visits"), new_run_dir(spark, "stream"))
+
+
+def referral_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return influence.referral_influence(customers(spark, tables_dir), _unnumbered(spark, tables_dir))
+
+
+def report_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report as the lines of text that the owner reads, with a placeholder unless a tip is set."""
+    insight = spark.conf.get(DEFAULT_INSIGHT_CONF, None) or PLACEHOLDER_INSIGHT
+    return report.report_message(report_snapshot(spark, tables_dir), vip_customers(spark, tables_dir), insight)

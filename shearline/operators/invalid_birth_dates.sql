@@ -1,6 +1,4 @@
-SELECT regexp_replace(CAST(telefone AS VARCHAR), '[^0-9]', '', 'g') AS customer_id,
-       upper(nome_t) AS name, data_nascimento AS raw_birth_date
-FROM (SELECT *, regexp_replace(nome, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS nome_t,
-             regexp_replace(data_nascimento, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS nascimento_t FROM signups)
-WHERE data_nascimento IS NOT NULL AND nascimento_t <> ''
+SELECT phone AS customer_id, upper(nome_t) AS name, data_nascimento AS raw_birth_date
+FROM trimmed_signups
+WHERE nascimento_t <> ''
   AND (NOT regexp_full_match(nascimento_t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') OR try_strptime(nascimento_t, '%d/%m/%Y') IS NULL)

@@ -7,6 +7,7 @@ and malformed rows stay visible to the marts and to the data-quality reports.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,9 +34,13 @@ SALE_ORDER = ("sold_at", "customer_id", "service", "revenue")
 SALE_COLUMNS = ("sale_id", "customer_id", "sold_at", "service", "revenue")
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Sign-up rows keyed by a digits-only phone; names and labels trimmed and upper-cased."""
+def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Sign-up rows keyed by a digits-only phone; names and labels trimmed and upper-cased.
+
+    Columns to ``keep`` come first, unchanged.
+    """
     return raw.select(
+        *keep,
         digits_only(F.col("telefone")).alias("customer_id"),
         upper_clean(F.col("nome")).alias("name"),
         lenient_date(F.col("data_nascimento")).alias("birth_date"),
@@ -184,11 +189,11 @@ def customer_directory(customers: DataFrame) -> DataFrame:
     return customers.groupBy("customer_id").agg(F.max("name").alias("name"))
 
 
-def dedupe_customers(customers: DataFrame) -> DataFrame:
+def dedupe_customers(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One sign-up per non-null phone; rows without a phone are kept as they are.
 
     The kept row has the greatest name, then neighborhood, birth date, referral flag and
-    referrer, each NULL last.
+    referrer, each NULL last.  Phones may repeat where the columns ``within`` differ.
     """
     fields = ("name", "neighborhood", "birth_date", "referred_flag", "referrer_id")
     ranking = []
@@ -197,9 +202,9 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
         ranking.append(F.col(c))
     chosen = (
         customers.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy(*within, "customer_id")
         .agg(F.max(F.struct(*ranking)).alias("best"), F.count(F.lit(1)).alias("signup_rows"))
-        .select("customer_id", *[F.col(f"best.{c}").alias(c) for c in fields], "signup_rows")
+        .select(*within, "customer_id", *[F.col(f"best.{c}").alias(c) for c in fields], "signup_rows")
     )
     without_phone = customers.filter(F.col("customer_id").isNull()).withColumn("signup_rows", F.lit(1).cast("long"))
     return chosen.unionByName(without_phone.select(*chosen.columns))

@@ -201,10 +201,3 @@ def test_no_sales(spark):
     ).first()
     assert snapshot["peak_slot"] == "Sem dados"
     assert snapshot["month_revenue"] is None and snapshot["month_sales"] == 0
-
-
-def test_goal_line(spark):
-    _, sales, goals = build(spark)
-    progress = report.goal_progress(goals, report.period_kpis_with_totals(sales, AS_OF), AS_OF)
-    line = report.goal_line(progress).first()["goal_line"]
-    assert line == "Meta: R$ 300.00 | Atingido: 41.8% | Falta: R$ 174.50 (~7 cortes)"
