@@ -66,8 +66,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def fit(counts: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 15, sharpness: float = 8.0) -> Model:
     """Fit the latent vectors of a sample of documents, one row of ``counts`` each."""
     frequency = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1
-    _, _, directions = np.linalg.svd(_unit(counts * frequency), full_matrices=False)
-    projection = (frequency[:, None] * directions[:dimensions].T).astype(np.float32)
+    weighted = _unit(counts * frequency)
+    # The latent directions belong to the largest eigenvalues, which come last.
+    _, directions = np.linalg.eigh(weighted.T @ weighted)
+    projection = (frequency[:, None] * directions[:, : -dimensions - 1 : -1]).astype(np.float32)
     return Model(projection, _unit(counts @ projection), labels.astype(np.float32), min(neighbours, len(labels)), sharpness)
 
 
