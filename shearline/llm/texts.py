@@ -24,6 +24,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Bytes 0x80-0xBF continue a UTF-8 character; all others start one.
 CONTINUATION = bytes(range(0x80, 0xC0))
 ROWS_TOGETHER = 1000
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 MARK_BITS = 1 << 23
 
 
@@ -70,10 +71,15 @@ def map_batches(
     """Apply ``convert`` to the Arrow batches of ``df``; it yields batches of ``schema``.
 
     Batches come in parts of ``ROWS_TOGETHER`` rows, as Python's form of a text takes several
-    times its size.  Unless ``convert`` tokenises, it has no use for the vocabulary that an
+    times its size.  The session's limit of rows sent to Python at once is lowered to as many,
+    since both sides hold a whole batch of texts.  Unless ``convert`` tokenises, it has no use for the vocabulary that an
     earlier stage left in the Python worker, so that memory is freed first.
     """
 
+    settings = df.sparkSession.conf
+    if not 0 < int(settings.get(ARROW_ROWS)) <= ROWS_TOGETHER:
+        settings.set(ARROW_ROWS, str(ROWS_TOGETHER))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not tokenises:
             loaded.cache_clear()
