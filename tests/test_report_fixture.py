@@ -201,3 +201,17 @@ def test_no_sales(spark):
     ).first()
     assert snapshot["peak_slot"] == "Sem dados"
     assert snapshot["month_revenue"] is None and snapshot["month_sales"] == 0
+
+
+def test_report_message(spark):
+    # Made-up figures; the neighborhood is unknown, and so is one customer's value.
+    columns = "as_of date, avg_ticket decimal(38,2), goal_status string, goal_percent double, top_neighborhood string, peak_slot string, top_referrer string"
+    periods = ", ".join(f"{p}_revenue decimal(38,2), {p}_sales long" for p in ("yesterday", "week", "month"))
+    vips = spark.createDataFrame([(1, "ANA", Decimal(900), "Ativo"), (2, "BIA", None, "Ativo")], "rank int, name string, lifetime_value decimal(38,2), status string")
+    for percent, goal in [(41.85, ["41.9%"]), (None, [])]:
+        row = (AS_OF, Decimal(40), "ok", percent, None, "Sexta", "ANA (3)", Decimal(0), 0, Decimal(120), 3, Decimal(1500), 40)
+        lines = report.report_message(spark.createDataFrame([row], f"{columns}, {periods}"), vips, "Teste").orderBy("position").collect()
+        figures = ["R$ 0.00 (0 vendas)", "R$ 120.00 (3 vendas)", "R$ 1500.00 (40 vendas)", "R$ 40.00", None, "Sexta", "ANA (3)"]
+        assert [r["value"] for r in lines] == ["14/01/2026", "Teste", *goal, *figures, "R$ 900.00 (Ativo)", None]
+        assert [r["position"] for r in lines] == list(range(1, len(lines) + 1))
+        assert [r["label"] for r in lines][-3:] == ["Top Indicador", "ANA", "BIA"]
