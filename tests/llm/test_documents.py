@@ -13,7 +13,6 @@ import pytest
 import xxhash
 
 from shearline.llm import (
-    components,
     fingerprints,
     mixing,
     packing,
@@ -26,6 +25,7 @@ from shearline.llm import (
     token_counts,
     url_filter,
 )
+from shearline.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
