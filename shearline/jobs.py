@@ -24,7 +24,9 @@ from shearline.operators import (
     legacy,
     marts,
     models,
+    outlook,
     quality,
+    recommendations,
     referrals,
     report,
     retention,
@@ -34,7 +36,7 @@ from shearline.operators import (
     visits,
 )
 from shearline.operators.common import materialise
-from shearline.plans import customer_history, refresh, store
+from shearline.plans import customer_history, erasure, refresh, store
 from shearline.plans import customers as dimension
 from shearline.session import new_run_dir
 from shearline.sources import csv_records, tables
@@ -605,3 +607,24 @@ def report_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily report as the lines of text that the owner reads, with a placeholder unless a tip is set."""
     insight = spark.conf.get(DEFAULT_INSIGHT_CONF, None) or PLACEHOLDER_INSIGHT
     return report.report_message(report_snapshot(spark, tables_dir), vip_customers(spark, tables_dir), insight)
+
+
+def goal_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.goal_outlook(_unnumbered(spark, tables_dir), goals(spark, tables_dir), report_day(spark))
+
+
+def service_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three services per customer; how often such suggestions came true before is logged as a warning."""
+    as_of = report_day(spark)
+    bought = recommendations.first_purchases(_unnumbered(spark, tables_dir), as_of)
+    bought = materialise(bought, "first_purchases")
+    shares = recommendations.hit_shares(bought, as_of).first()
+    LOGGER.warning(
+        "of %s customers with a new service in the last 90 days, suggestions had it for %s, the most bought services for %s",
+        shares["customers"], shares["suggested"], shares["popular"],
+    )
+    return recommendations.service_recommendations(bought)
+
+
+def customer_data_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erasure.erase_lapsed_customers(spark, tables_dir, new_run_dir(spark, "erasure"), report_day(spark))
