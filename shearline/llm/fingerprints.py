@@ -67,17 +67,23 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def near_fingerprints(distinct: DataFrame, radius: int = 3) -> DataFrame:
-    """All pairs ``(a, b)``, a < b, of different values ``fp`` within ``radius`` bits."""
+    """All pairs ``(a, b)``, a < b, of different values ``fp`` within ``radius`` bits.
+
+    A pair meets in several tables and is returned by the first of them, so pairs are never
+    shuffled to remove repeats, and what is counted of them is counted where they are found.
+    """
     blocks = radius + 2
     edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
     masks = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(edges, edges[1:])]
-    tables = F.array(*[F.lit(_signed(one | other)) for one, other in combinations(masks, 2)])
-    entries = distinct.select("fp", F.posexplode(tables).alias("table", "mask"))
+    tables = [F.lit(_signed(one | other)) for one, other in combinations(masks, 2)]
+    entries = distinct.select("fp", F.posexplode(F.array(*tables)).alias("table", "mask"))
     entries = entries.select("fp", "table", F.col("fp").bitwiseAND(F.col("mask")).alias("key"))
     others = entries.select(F.col("fp").alias("other"), F.col("table").alias("_table"), F.col("key").alias("_key"))
-    near = F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= radius
-    matched = entries.join(others, (F.col("table") == F.col("_table")) & (F.col("key") == F.col("_key")) & (F.col("fp") < F.col("other")) & near)
-    return matched.select(F.col("fp").alias("a"), F.col("other").alias("b")).distinct()
+    apart = F.col("fp").bitwiseXOR(F.col("other"))
+    first = F.coalesce(*[F.when(apart.bitwiseAND(mask) == 0, number) for number, mask in enumerate(tables)])
+    meets = (F.col("table") == F.col("_table")) & (F.col("key") == F.col("_key")) & (F.col("fp") < F.col("other"))
+    matched = entries.join(others, meets & (F.bit_count(apart) <= radius) & (first == F.col("table")))
+    return matched.select(F.col("fp").alias("a"), F.col("other").alias("b"))
 
 
 def _with_next(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -148,7 +148,7 @@ def test_fingerprint_search_finds_all_pairs(spark):
     values += [v ^ sum(1 << rng.randrange(62) for _ in range(rng.randrange(1, 6))) for v in values]
     found = fingerprints.near_fingerprints(spark.createDataFrame([(v,) for v in set(values)], "fp long"), 3).collect()
     expected = {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 3}
-    assert {(r["a"], r["b"]) for r in found} == expected
+    assert {(r["a"], r["b"]) for r in found} == expected and len(found) == len(expected)
 
 
 def test_personal_data_spans():
