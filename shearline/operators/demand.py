@@ -55,12 +55,12 @@ def hourly_demand(sales: DataFrame) -> DataFrame:
 def service_mix(sales: DataFrame) -> DataFrame:
     """Per service key: sales, revenue, share of all sales and average revenue per sale."""
     per_service = sales.groupBy("service").agg(F.count(F.lit(1)).alias("sales"), _revenue_sum().alias("revenue"))
-    total = sales.agg(F.count(F.lit(1)).alias("_all"))
-    return attach_scalars(per_service, total).select(
+    # One row per service: a short table, summed without reading the sales again.
+    return per_service.select(
         "service",
         "sales",
         "revenue",
-        (F.col("sales") / F.col("_all")).alias("share"),
+        (F.col("sales") / F.sum("sales").over(Window.partitionBy())).alias("share"),
         (F.col("revenue").cast("double") / F.col("sales")).alias("avg_revenue"),
     )
 
