@@ -2,7 +2,8 @@
 
 New sale files are taken as a stream; each micro-batch is reduced to per-phone totals
 and merged into a stored per-phone table (counts and sums add, latest visit is the
-maximum).  The mart is then rebuilt from those totals and the full sign-up sheet, which
+maximum).  A merge rewrites that table, so one batch takes all files that are waiting:
+the table is written once per run, however many files there are.  The mart is then rebuilt from those totals and the full sign-up sheet, which
 is small next to the sales.  Each stored version records the last merged batch, so a
 batch that is replayed after a stop is recognised and merged only once.
 """
@@ -49,9 +50,12 @@ def incremental_customer_metrics(
     prices: DataFrame,
     state_dir: str,
     as_of: dt.date,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Merge all sale files not merged yet, then return the stored customer mart."""
+    """Merge all sale files not merged yet, then return the stored customer mart.
+
+    They are merged in one batch unless ``files_per_batch`` is set; the mart is the same.
+    """
     totals_dir = f"{state_dir}/phone_totals"
     mart_dir = f"{state_dir}/customer_metrics"
     sales = priced_stream(visit_stream(spark, visits_path, files_per_batch), prices)

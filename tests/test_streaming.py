@@ -54,3 +54,23 @@ def test_replayed_batch_is_not_merged_twice(spark, tmp_path):
     assert incremental.merge_totals(spark, totals, batch, 0)
     assert not incremental.merge_totals(spark, totals, batch, 0)
     assert store.read_current(spark, totals).first()["sales"] == 1
+
+
+def test_waiting_files_are_merged_in_one_batch_and_any_batches_give_the_same_mart(spark, tmp_path):
+    # Made-up sign-ups and sales; one file holds a sale that came late.
+    customers = spark.createDataFrame([("1", "ANA"), ("2", "BIA"), ("3", "CAU")], "customer_id string, name string")
+    customers = customers.selectExpr("*", "'CENTRO' AS neighborhood", "DATE'1990-05-01' AS birth_date")
+    prices = spark.sql("SELECT 'corte' AS service, CAST(35 AS DECIMAL(10,2)) AS price")
+    folder = str(tmp_path / "visits")
+    for day, phone in (("05/01/2026", "1"), ("06/01/2026", "2"), ("02/01/2026", "1")):
+        sale = spark.createDataFrame([(f"{day} 10:00:00", "Corte", phone)], "data_hora string, servico string, telefone string")
+        sale.coalesce(1).write.mode("append").parquet(folder)
+    marts_built = []
+    for label, files in (("all", {}), ("each", {"files_per_batch": 1})):
+        state = str(tmp_path / label)
+        mart = incremental.incremental_customer_metrics(spark, folder, customers, prices, state, AS_OF, **files)
+        marts_built.append(sorted(map(tuple, mart.collect())))
+    assert marts_built[0] == marts_built[1]
+    assert [(row[0], row[3]) for row in marts_built[0]] == [("1", 2), ("2", 1), ("3", 0)]
+    written = [len(list((tmp_path / label / "phone_totals").glob("v*"))) for label in ("all", "each")]
+    assert written == [1, 3]
