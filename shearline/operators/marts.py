@@ -126,18 +126,28 @@ def referral_summary(customers: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per referrer phone: name, people referred and the lifetime value they generated.
 
     Referrals follow the phone alone: the yes/no flag is ignored and self-referrals
-    count.  Repeated sign-ups multiply counts and value, as the mart does.
+    count.  Repeated sign-ups multiply counts and value, as the mart does.  Sign-ups and
+    mart rows are summed per phone before they meet, so a phone that many people share (an
+    empty one, above all) never pairs all its sign-ups with all its mart rows.
     """
-    referred = customers.filter(F.col("referrer_id") != "").select("customer_id", "referrer_id")
-    names = customer_directory(customers).select(
-        F.col("customer_id").alias("referrer_id"), F.col("name").alias("referrer_name")
-    ).filter(F.col("referrer_id").isNotNull())
-    values = metrics.select("customer_id", "lifetime_value").filter(F.col("customer_id").isNotNull())
-    joined = referred.join(names, "referrer_id", "left").join(values, "customer_id", "left")
-    summary = joined.groupBy("referrer_id").agg(
-        F.coalesce(F.first("referrer_name", ignorenulls=True), F.lit(UNKNOWN_REFERRER)).alias("referrer_name"),
-        F.count("customer_id").alias("referred_count"),
-        F.sum("lifetime_value").cast("decimal(38,2)").alias("referred_revenue"),
+    referred = customers.filter(F.col("referrer_id") != "").groupBy("referrer_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_signups")
+    )
+    values = metrics.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("lifetime_value").alias("_value")
+    )
+    signups = F.col("_signups")
+    people = F.when(F.col("customer_id").isNotNull(), signups * F.coalesce(F.col("_rows"), F.lit(1)))
+    totals = referred.join(values, "customer_id", "left").groupBy("referrer_id").agg(
+        F.coalesce(F.sum(people), F.lit(0)).alias("referred_count"),
+        F.sum(F.col("_value") * signups).cast("decimal(38,2)").alias("referred_revenue"),
+    )
+    names = customer_directory(customers).select(F.col("customer_id").alias("referrer_id"), F.col("name").alias("_name"))
+    summary = totals.join(names, "referrer_id", "left").select(
+        "referrer_id",
+        F.coalesce("_name", F.lit(UNKNOWN_REFERRER)).alias("referrer_name"),
+        "referred_count",
+        "referred_revenue",
     )
     # Published with the most productive referrers first (one row per referrer phone).
     return summary.orderBy(F.col("referred_count").desc(), F.col("referrer_id").asc())
