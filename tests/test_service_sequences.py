@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from shearline.operators.sequences import service_sequences
+from shearline.operators.sequences import longer_sequences, service_sequences
 
 
 def test_sequences_match_brute_force(spark):
@@ -37,3 +37,10 @@ def test_sequences_match_brute_force(spark):
     sales = spark.createDataFrame(rows, "customer_id string, sold_at timestamp_ntz, service string").repartition(3)
     found = service_sequences(sales).collect()
     assert {tuple(r["services"]): tuple(r)[1:] for r in found} == expected and len(found) == len(expected)
+
+
+def test_visits_are_brought_together_once_a_round(spark):
+    baskets = spark.createDataFrame([("1", 1, "corte"), ("1", 2, "barba"), ("1", 2, "corte")], "customer_id string, visit int, service string")
+    owned = longer_sequences(baskets, [])
+    assert sorted(r["services"] for r in owned.collect()) == [["corte", "barba"], ["corte", "corte"]]
+    assert owned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
