@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shearline.functions import DAYPARTS, daypart, weekday_name
-from shearline.operators.common import bounded_broadcast
-from shearline.operators.visits import visit_days
+from shearline.operators.common import bounded_broadcast, materialise
+from shearline.operators.visits import identified_timed, visit_days
 
 LAPSE_DAYS = 30
 FEATURES = (
@@ -32,6 +32,12 @@ FEATURES = (
 )
 
 
+def sales_per_day(sales: DataFrame) -> DataFrame:
+    """One sale per customer and visit day with that day's revenue, all that the features need."""
+    days = identified_timed(sales).groupBy("customer_id", F.to_date("sold_at").alias("day")).agg(F.sum("revenue").alias("revenue"))
+    return days.select("customer_id", F.col("day").cast("timestamp_ntz").alias("sold_at"), "revenue")
+
+
 def customer_features(sales: DataFrame, cutoff: dt.date) -> DataFrame:
     """Visit-history features of every identified customer as seen on ``cutoff``.
 
@@ -94,9 +100,11 @@ def lapse_risk_model(sales: DataFrame, as_of: dt.date, horizon: int = LAPSE_DAYS
 
     The model learns from the customers' state ``horizon`` days before the report day
     (whose outcome is already known) and scores their state on the report day.  Risk
-    bands: ``high`` from 0.7, ``medium`` from 0.4, else ``low``.
+    bands: ``high`` from 0.7, ``medium`` from 0.4, else ``low``.  The sales are read once,
+    and fitting reads stored training rows.
     """
-    training = lapse_labels(sales, as_of - dt.timedelta(days=horizon), horizon)
+    sales = materialise(sales_per_day(sales), "sales_per_day")
+    training = materialise(lapse_labels(sales, as_of - dt.timedelta(days=horizon), horizon), "lapse_training")
     model = fit_lapse_model(training)
     current = customer_features(sales, as_of)
     scored = model.transform(current).withColumn("lapse_risk", vector_to_array("probability")[1])

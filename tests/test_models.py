@@ -49,3 +49,22 @@ def test_forecast_beats_a_flat_average_on_held_out_weeks(sales):
     ).first()
     assert joined.count() == 28 * 3
     assert errors["model"] < errors["flat"]
+
+
+def test_lapse_model_reads_the_sales_once(spark):
+    # Made-up sales: every third customer stays away in the last weeks.
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("decimal(10,2)")
+    def counted(revenue):
+        read.add(1)
+        return revenue
+
+    rows = [
+        (str(c), dt.datetime(2025, 9, 1, 10) + dt.timedelta(days=9 * n + c % 5), 10 + c % 3)
+        for c in range(60) for n in range(9 if c % 3 == 0 else 15)
+    ]
+    raw = spark.createDataFrame(rows, "customer_id string, sold_at timestamp_ntz, price int")
+    sold = raw.withColumn("revenue", counted(F.col("price").cast("decimal(10,2)")))
+    assert models.lapse_risk_model(sold, AS_OF).count() == 60
+    assert read.value == len(rows)
