@@ -49,3 +49,11 @@ def test_a_large_group_of_copies_gets_consecutive_numbers(spark):
     rows = number_rows(df, ["sold_at", "customer_id", "service"], "n", partitions=5).orderBy("n").collect()
     assert [r["n"] for r in rows] == list(range(1, 481))
     assert all(tuple(r)[:3] == copy for r in rows[:240])
+
+
+def test_rows_are_not_gathered_again_after_the_sorted_write(spark):
+    numbered = number_rows(_frame(spark), ["sold_at", "customer_id", "service"], "n", partitions=3)
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    # The one window left adds up the sizes of the files.
+    assert plan.count("Window [") == 1
+    assert "Generate" not in plan
