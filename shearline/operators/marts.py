@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shearline.functions import days_between, daypart, weekday_name
+from shearline.operators.common import streamed_past
 from shearline.operators.staging import customer_directory
 
 METRIC_COLUMNS = (
@@ -96,8 +97,9 @@ def sales_detail(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Every sale with weekday, hour, daypart and the buyer's attributes.
 
     A sale matched by k sign-ups appears k times; unknown phones keep one row with NULL
-    customer fields.  The join is left to adaptive execution, which broadcasts a small
-    customer table and splits a hot phone's partition when it is skewed.
+    customer fields.  A small customer table is broadcast; past a larger one the sales
+    stream unsorted, so a phone with very many sales (a walk-in placeholder) needs no more
+    memory than any other.
     """
     buyers = customers.select(
         "customer_id",
@@ -107,7 +109,7 @@ def sales_detail(sales: DataFrame, customers: DataFrame) -> DataFrame:
     ).filter(F.col("customer_id").isNotNull())
     if "sale_id" not in sales.columns:
         sales = sales.withColumn("sale_id", F.lit(None).cast("long"))
-    joined = sales.join(buyers, "customer_id", "left")
+    joined = sales.join(streamed_past(buyers), "customer_id", "left")
     return joined.select(
         "sale_id",
         "sold_at",
