@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shearline.functions import digits_only
 from shearline.operators import demand, staging
+from shearline.operators.common import streamed_past
 from shearline.operators.customer_base import phone_identities
 from shearline.plans import refresh
 from shearline.sources import tables
@@ -41,13 +42,13 @@ def _without_phones(sheet: DataFrame, column: str, phones: DataFrame) -> DataFra
     """``sheet`` with NULL in ``column`` where it holds one of ``phones``, however it is typed."""
     listed = phones.withColumn("_erased", F.lit(True))
     cell: Column = F.when(F.col("_erased").isNull(), F.col(column)).alias(column)
-    joined = sheet.join(listed, digits_only(F.col(column)) == F.col("phone_id"), "left")
+    joined = sheet.join(streamed_past(listed), digits_only(F.col(column)) == F.col("phone_id"), "left")
     return joined.select(*(cell if c == column else F.col(c) for c in sheet.columns))
 
 
 def erase_customers(signups: DataFrame, visits: DataFrame, phones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sheets without ``phones``: no sign-ups of theirs, no referrals to them, sales without a phone."""
-    staying = signups.join(phones, digits_only(F.col("telefone")) == F.col("phone_id"), "left_anti")
+    staying = signups.join(streamed_past(phones), digits_only(F.col("telefone")) == F.col("phone_id"), "left_anti")
     return _without_phones(staying, "tel_indicacao", phones), _without_phones(visits, "telefone", phones)
 
 
@@ -75,6 +76,7 @@ def erase_lapsed_customers(
     signups, visits = tables.signups(spark, tables_dir), tables.visits(spark, tables_dir)
     phones = lapsed_phones(signups, visits, as_of, keep_days).persist()
     try:
+        phones.count()  # Fills the cache, so that the joins know its size.
         for name, sheet in zip(("signups", "visits"), erase_customers(signups, visits, phones)):
             sheet.write.mode("errorifexists").parquet(tables.table_path(new_dir, name))
     finally:

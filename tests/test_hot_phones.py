@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shearline.operators import marts
+from shearline.plans import erasure
 
 MANY = 5_000_000
 
@@ -20,3 +23,11 @@ def test_sales_stream_past_a_large_customer_table(spark):
     )
     plan = _plan(marts.sales_detail(sales, customers))
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_sheets_stream_past_many_erased_phones(spark):
+    phones = spark.range(MANY).select(F.col("id").cast("string").alias("phone_id"))
+    sheet = spark.range(MANY).selectExpr("string(id % 9) AS telefone", "string(id % 7) AS tel_indicacao", "string(id) AS data_hora")
+    for erased in erasure.erase_customers(sheet, sheet, phones):
+        plan = _plan(erased)
+        assert "ShuffledHashJoin" in plan and "Sort " not in plan
