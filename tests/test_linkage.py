@@ -6,7 +6,7 @@ import datetime as dt
 import random
 import unicodedata
 
-from shearline.operators.linkage import customer_record_linkage
+from shearline.operators.linkage import customer_record_linkage, similar_names
 
 SCHEMA = "customer_id string, name string, birth_date date"
 NAMES = ["ANA MARIA DA SILVA", "JOSÉ DOS SANTOS", "ZÉ", "MARIA APARECIDA DE OLIVEIRA SOUZA E CASTRO FIGUEIREDO", "ANNA", "JOAO PEDRO ALVES"]
@@ -69,3 +69,10 @@ def test_misspelt_second_signups_are_found(spark):
     planted = {c for c in person if c[0] == "9"}
     assert all(person[c] == "1" + c[1:] for c in planted)
     assert sum(c != p for c, p in person.items()) == len(planted)
+
+
+def test_parts_meet_as_numbers_and_are_never_broadcast(spark):
+    people = spark.createDataFrame([("1", NAMES[0], dt.date(1990, 5, 1))], "id string, name string, birth_date date")
+    plan = similar_names(people)._jdf.queryExecution().executedPlan().toString()
+    sides = [line for line in plan.splitlines() if "Exchange hashpartitioning(key#" in line]
+    assert "SortMergeJoin [key#" in plan and len(sides) == 2
