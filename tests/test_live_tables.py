@@ -49,6 +49,15 @@ def test_live_numbers_equal_stored_ones(spark, prices):
     assert sorted(map(repr, live.collect())) == sorted(map(repr, stored.collect()))
 
 
+def test_counting_the_live_sales_does_not_number_them(spark, prices):
+    live = staging.live_sales(spark.createDataFrame(sale_rows(500, 4), VISITS), staging.clean_prices(prices))
+    counted = live.groupBy().count()
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    # The one join left looks up the prices.
+    assert "Window" not in plan and plan.count("Join ") == 1
+    assert counted.first()["count"] == 500
+
+
 def test_history_insert_without_a_time_gets_the_insert_time(spark):
     namespace = new_run_dir(spark, "namespace")
     history.ensure_tables(spark, namespace)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shearline.operators.numbering import number_rows
+from shearline.operators.numbering import fold_copies, number_rows
 
 
 def _frame(spark):
@@ -57,3 +57,10 @@ def test_rows_are_not_gathered_again_after_the_sorted_write(spark):
     # The one window left adds up the sizes of the files.
     assert plan.count("Window [") == 1
     assert "Generate" not in plan
+
+
+def test_rows_are_brought_together_before_copies_are_counted(spark):
+    folded = fold_copies(_frame(spark), 9)
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
+    assert folded.agg(F.sum("_copies")).first()[0] == 340 and folded.count() == _frame(spark).distinct().count()
